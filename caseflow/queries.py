@@ -7,6 +7,7 @@ They run with the deployment profile below. Library users who need other paramet
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caseflow import config as C
 from caseflow.config import ReportConfig
@@ -16,6 +17,10 @@ from caseflow.plans import studies as ST
 from caseflow.plans.cohort import Cohort, resolve_as_of, tenant_month_cohort as _cohort_frame
 from caseflow.operators.logs import status_milestones as _milestones
 from caseflow.plans import qc as QC
+from caseflow.plans import rollups as RU
+from caseflow.plans import status as SS
+from caseflow.plans import turnaround as TA
+from caseflow.plans import validation as V
 from caseflow.session import ensure_checkpoint_dir
 from caseflow.sources.tables import Tables
 
@@ -135,3 +140,135 @@ def status_milestones(spark: SparkSession, root: str) -> DataFrame:
 def qc_rejection_rollup(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     return QC.qc_rejection_rollup(t["report_qcs"], t["reports"], t["ancillaries"])
+
+
+def open_studies(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return SS.open_studies(t["studies"], t["study_statuses"], DEPLOYMENT.terminal_statuses)
+
+
+def reopened_studies(spark: SparkSession, root: str) -> DataFrame:
+    return SS.reopened_studies(_tables(spark, root)["study_statuses"], DEPLOYMENT.terminal_statuses)
+
+
+def time_to_first_assignment(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return SS.time_to_first_assignment(t["studies"], t["study_statuses"])
+
+
+def tat_sla_breach(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return TA.tat_sla_breach(t["tat_metrics"], t["studies"], DEPLOYMENT.sla_rules, "lowest_match")
+
+
+def tat_sla_breach_first_match(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return TA.tat_sla_breach(t["tat_metrics"], t["studies"], DEPLOYMENT.sla_rules, "first_match")
+
+
+def approx_tat_quantiles_by_modality(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return TA.approx_tat_quantiles_by_modality(t["tat_metrics"], t["studies"])
+
+
+def approx_distinct_patients_by_branch(spark: SparkSession, root: str) -> DataFrame:
+    return RU.approx_distinct_patients_by_branch(_tables(spark, root)["studies"])
+
+
+# Rollups of the reports ----------------------------------------------------------------------------------
+
+
+def daily_volume_tat_summary(spark: SparkSession, root: str) -> DataFrame:
+    return RU.daily_volume_tat_summary(case_detail_report(spark, root))
+
+
+def hourly_activation_volume(spark: SparkSession, root: str) -> DataFrame:
+    return RU.hourly_activation_volume(case_detail_report(spark, root))
+
+
+def breach_rate_by_modality_shift(spark: SparkSession, root: str) -> DataFrame:
+    return RU.breach_rate_by_modality_shift(case_detail_report(spark, root))
+
+
+def automation_coverage_by_organ(spark: SparkSession, root: str) -> DataFrame:
+    return RU.automation_coverage_by_organ(automation_inout_report(spark, root))
+
+
+def automation_skip_reason_counts(spark: SparkSession, root: str) -> DataFrame:
+    return RU.automation_skip_reason_counts(automation_inout_report(spark, root))
+
+
+def pending_backlog_by_client(spark: SparkSession, root: str) -> DataFrame:
+    return RU.pending_backlog_by_client(pending_cases_report(spark, root))
+
+
+def _cohort_classification_and_qc(cohort: Cohort) -> DataFrame:
+    ids = cohort.studies.select(F.col("id").alias("study_id"), "modality")
+    cls = LT.study_latest_classification(cohort.latest_reports(), cohort.report_log("ai_model_responses"))
+    rollup = QC.qc_rejection_rollup(cohort.report_log("report_qcs"), cohort.reports(), cohort.tables["ancillaries"])
+    return RU.study_classification_and_qc(ids, cls, rollup)
+
+
+def ai_classification_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return RU.ai_classification_distribution(_cohort_classification_and_qc(_cohort(spark, root)))
+
+
+def ai_classification_vs_rejection(spark: SparkSession, root: str) -> DataFrame:
+    return RU.ai_classification_vs_rejection(_cohort_classification_and_qc(_cohort(spark, root)))
+
+
+def reported_vs_authored_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    c = _cohort(spark, root)
+    ids = c.studies.select(F.col("id").alias("study_id"), "client_name")
+    return RU.reported_vs_authored_mismatch(
+        ids, c.log("study_statuses", "study_fk"), c.reports(), DEPLOYMENT.automation_ids
+    )
+
+
+# Tenant and whole-history views --------------------------------------------------------------------------
+
+
+def tenant_open_backlog(spark: SparkSession, root: str) -> DataFrame:
+    return RU.tenant_open_backlog(_tables(spark, root), DEPLOYMENT)
+
+
+def month_over_month_volume(spark: SparkSession, root: str) -> DataFrame:
+    return RU.month_over_month_volume(_tables(spark, root), DEPLOYMENT)
+
+
+def eligibility_rule_audit(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return RU.eligibility_rule_audit(t["studies"], t["reports"], DEPLOYMENT)
+
+
+def automation_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return RU.automation_monthly_trend(t["studies"], t["reports"], DEPLOYMENT)
+
+
+def radiologist_rejection_rates(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return RU.radiologist_rejection_rates(t["reports"], t["report_qcs"], t["ancillaries"])
+
+
+def qc_reviewer_activity(spark: SparkSession, root: str) -> DataFrame:
+    return RU.qc_reviewer_activity(_tables(spark, root)["report_qcs"])
+
+
+# Validation ------------------------------------------------------------------------------------------------
+
+
+def source_table_profile(spark: SparkSession, root: str) -> DataFrame:
+    return V.source_table_profile(_tables(spark, root))
+
+
+def orphan_log_rows(spark: SparkSession, root: str) -> DataFrame:
+    return V.orphan_log_rows(_tables(spark, root))
+
+
+def tat_metric_consistency(spark: SparkSession, root: str) -> DataFrame:
+    return TA.tat_metric_consistency(_tables(spark, root)["tat_metrics"])
+
+
+def tat_metric_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    return TA.tat_metric_duplicates(_tables(spark, root)["tat_metrics"])
