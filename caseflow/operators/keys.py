@@ -39,8 +39,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def key_set(df: DataFrame, column: str, max_broadcast_rows: int) -> KeySet:
-    """Distinct non-NULL values of ``column``, materialized and counted."""
-    frame = materialize(df.where(F.col(column).isNotNull()).select(F.col(column).alias("_key")).distinct())
-    rows = frame.count()
+def key_set(materialized: DataFrame, column: str, max_broadcast_rows: int) -> KeySet:
+    """The non-NULL values of ``column`` of an already materialized frame, with its row count as the bound.
+
+    Repeated keys need no ``distinct``: a semi join keeps each log row at most once whatever the build side
+    holds, and the frame's row count bounds the number of distinct keys.
+    """
+    rows = materialized.count()
+    frame = materialized.where(F.col(column).isNotNull()).select(F.col(column).alias("_key"))
     return KeySet(frame, rows, rows <= max_broadcast_rows)

@@ -66,6 +66,34 @@ def cohort_studies(tables: Tables, cfg: ReportConfig, as_of: dt.date) -> DataFra
     return with_study_attributes(studies, cfg.procedures).withColumn("study_date", F.to_date("created_at"))
 
 
+def multi_tenant_branches(branches: DataFrame, tenants) -> DataFrame:
+    """(branch id, client_name, tenant) for every listed tenant a branch name matches; repeated tenants once."""
+    from functools import reduce
+
+    parts = [tenant_branches(branches, t).withColumn("tenant", F.lit(t)) for t in dict.fromkeys(tenants)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def multi_tenant_cohort_studies(tables: Tables, cfg: ReportConfig, tenants, as_of: dt.date) -> DataFrame:
+    """Month-to-date studies of several tenants, once per matching tenant, from one scan of ``studies``."""
+    start, end = month_bounds(as_of)
+    s = tables["studies"].where((F.col("created_at") >= F.lit(start)) & (F.col("created_at") < F.lit(end)))
+    b = multi_tenant_branches(tables["branches"], tenants)
+    joined = s.join(b, s["client_fk"] == b["_branch_id"], "inner").drop("_branch_id")
+    return with_study_attributes(joined, cfg.procedures).withColumn("study_date", F.to_date("created_at"))
+
+
+def monthly_cohort_studies(tables: Tables, cfg: ReportConfig) -> DataFrame:
+    """Every study of the tenant, tagged with the first day of its creation month. With ``as_of`` the last day
+    of that month, a month's cohort is exactly its studies, so all months come from one scan."""
+    studies = tenant_studies(tables, cfg.tenant)
+    return (
+        with_study_attributes(studies, cfg.procedures)
+        .withColumn("study_date", F.to_date("created_at"))
+        .withColumn("report_month", F.trunc(F.col("study_date"), "month"))
+    )
+
+
 def tenant_month_cohort(tables: Tables, cfg: ReportConfig, as_of: dt.date) -> DataFrame:
     start, end = month_bounds(as_of)
     return tenant_studies(tables, cfg.tenant, start, end).select(
@@ -86,13 +114,23 @@ class Cohort:
     as_of: dt.date
     studies: DataFrame
     keys: KeySet
+    tags: tuple[str, ...] = ()
     _cache: dict = field(default_factory=dict)
 
     @classmethod
-    def build(cls, tables: Tables, cfg: ReportConfig, as_of: dt.date, studies: DataFrame | None = None) -> "Cohort":
+    def build(
+        cls,
+        tables: Tables,
+        cfg: ReportConfig,
+        as_of: dt.date | None,
+        studies: DataFrame | None = None,
+        tags: tuple[str, ...] = (),
+    ) -> "Cohort":
+        """Materialize the cohort. ``studies`` overrides the default month window (e.g. several tenants or
+        months at once); ``tags`` name extra columns of it that the reports carry in front of their own."""
         frame = materialize(studies if studies is not None else cohort_studies(tables, cfg, as_of))
         keys = key_set(frame, "id", cfg.broadcast_max_rows)
-        return cls(tables, cfg, as_of, frame, keys)
+        return cls(tables, cfg, as_of, frame, keys, tags)
 
     @property
     def rows(self) -> int:

@@ -59,6 +59,7 @@ def report_order(df: DataFrame) -> DataFrame:
 
 def _base(cohort: Cohort) -> DataFrame:
     return cohort.studies.select(
+        *cohort.tags,
         "study_date", F.col("id").alias("study_id"), "order_id", "patient_id", F.col("client_fk").alias("client_id"),
         "client_name", "patient_age", "study_name", "study_count", "modality", "report_type", "in_report_type",
         "patient_type", "organ",
@@ -124,7 +125,7 @@ def case_detail(cohort: Cohort) -> DataFrame:
             "study_link": L.study_link(F.col("study_id"), cfg.link_prefix),
         }
     ).withColumns(_activation_columns(F.col("activated_at")))
-    return report_order(df.select(*CASE_DETAIL_COLUMNS))
+    return report_order(df.select(*cohort.tags, *CASE_DETAIL_COLUMNS))
 
 
 def qc_rejections(cohort: Cohort) -> DataFrame:
@@ -171,7 +172,7 @@ def qc_rejections(cohort: Cohort) -> DataFrame:
             "last_reported_at": F.col("completed_at"),
         }
     )
-    return report_order(df.select(*QC_REJECTION_COLUMNS))
+    return report_order(df.select(*cohort.tags, *QC_REJECTION_COLUMNS))
 
 
 def pending_cases(cohort: Cohort) -> DataFrame:
@@ -183,7 +184,7 @@ def pending_cases(cohort: Cohort) -> DataFrame:
     df = _left(open_, first_event).withColumns(
         {"status": F.lit("PENDING"), "study_link": L.study_link(F.col("study_id"), cfg.link_prefix)}
     ).withColumns(_activation_columns(F.col("activated_at")))
-    return report_order(df.select(*PENDING_COLUMNS))
+    return report_order(df.select(*cohort.tags, *PENDING_COLUMNS))
 
 
 def automation_inout(cohort: Cohort) -> DataFrame:
@@ -215,7 +216,7 @@ def automation_inout(cohort: Cohort) -> DataFrame:
             F.lit("True"),
         ).otherwise(F.lit("False")),
     )
-    return report_order(df.select(*AUTOMATION_INOUT_COLUMNS))
+    return report_order(df.select(*cohort.tags, *AUTOMATION_INOUT_COLUMNS))
 
 
 REPORTS = {

@@ -20,8 +20,12 @@ from caseflow.plans import qc as QC
 from caseflow.plans import rollups as RU
 from caseflow.plans import status as SS
 from caseflow.plans import turnaround as TA
+from caseflow.plans import reconcile as RC
 from caseflow.plans import validation as V
-from caseflow.session import ensure_checkpoint_dir
+from caseflow.plans.cohort import monthly_cohort_studies, multi_tenant_cohort_studies
+from caseflow.sinks.refresh import read_report, refresh_reports
+from caseflow.sinks.snapshots import SnapshotStore
+from caseflow.session import ensure_checkpoint_dir, work_root
 from caseflow.sources.tables import Tables
 
 # Deployment profile: the hospital group the hourly reports serve, its automation reader accounts and the
@@ -272,3 +276,52 @@ def tat_metric_consistency(spark: SparkSession, root: str) -> DataFrame:
 
 def tat_metric_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return TA.tat_metric_duplicates(_tables(spark, root)["tat_metrics"])
+
+
+# Publishing and multi-run jobs ----------------------------------------------------------------------------
+
+# Other hospital groups served alongside the main tenant, for the multi-tenant run. 'ashvaram' is a subset of
+# 'ashvara', so its branches appear under both.
+OTHER_TENANTS = ("ashvaram", "blue ridge", "corvell")
+
+
+def report_refresh_run(spark: SparkSession, root: str) -> DataFrame:
+    """The hourly refresh under the shared work folder; returns the outcome of each report."""
+    store = SnapshotStore(spark, work_root(spark) + "/reports")
+    return refresh_reports(spark, _tables(spark, root), DEPLOYMENT, store)
+
+
+def report_snapshot_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the case detail report and return what a reader of its target sees afterwards."""
+    store = SnapshotStore(spark, work_root(spark) + "/reports")
+    store.publish(case_detail_report(spark, root), "case_detail", on_empty=DEPLOYMENT.on_empty)
+    return read_report(store, "case_detail")
+
+
+def multi_tenant_case_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Case detail for several tenants in one job, each row tagged with its tenant; one snapshot per tenant."""
+    tenants = (DEPLOYMENT.tenant, *OTHER_TENANTS)
+    tables = _tables(spark, root)
+    as_of = resolve_as_of(spark, tables, DEPLOYMENT.as_of)
+    studies = multi_tenant_cohort_studies(tables, DEPLOYMENT, tenants, as_of)
+    cohort = Cohort.build(tables, DEPLOYMENT, as_of, studies=studies, tags=("tenant",))
+    df = R.case_detail(cohort)
+    store = SnapshotStore(spark, work_root(spark) + "/reports")
+    outcome = store.publish(df, "case_detail_by_tenant", partition_by=("tenant",))
+    return spark.read.schema(df.schema).parquet(outcome.path).select(*df.columns) if outcome.path else df
+
+
+def monthly_case_detail_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Case detail of every past month of the tenant as it stood on the month's last day, one partition per
+    month."""
+    tables = _tables(spark, root)
+    cohort = Cohort.build(tables, DEPLOYMENT, None, studies=monthly_cohort_studies(tables, DEPLOYMENT),
+                          tags=("report_month",))
+    df = R.case_detail(cohort)
+    store = SnapshotStore(spark, work_root(spark) + "/reports")
+    outcome = store.publish(df, "case_detail_monthly", partition_by=("report_month",))
+    return spark.read.schema(df.schema).parquet(outcome.path).select(*df.columns) if outcome.path else df
+
+
+def report_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return RC.report_reconciliation(_cohort(spark, root))
