@@ -61,6 +61,34 @@ def status_milestones(statuses: DataFrame, assigned: str = "ASSIGNED", completed
     )
 
 
+def status_summary(
+    statuses: DataFrame,
+    terminal: Sequence[str],
+    assigned: str = "ASSIGNED",
+    completed: str = "COMPLETED",
+    reported: str = "REPORTED",
+) -> DataFrame:
+    """Every per-study fact the reports read from the status log, from one pass over it.
+
+    Milestones, the number of terminal rows (zero means open) and the user on the latest exactly-'REPORTED'
+    row (ties: greater user id; NULL users skipped). Four reports reading the log separately would scan the
+    largest table four times; this summary is computed once per cohort.
+    """
+    status, ts, user = F.col("status"), F.col("created_at"), F.col("by_user_fk")
+    return (
+        statuses.where(F.col("study_fk").isNotNull())
+        .groupBy(F.col("study_fk").alias("study_id"))
+        .agg(
+            first_time(ts).alias("first_event_at"),
+            first_time(ts, status == F.lit(assigned)).alias("first_assigned_at"),
+            last_time(ts, status == F.lit(completed)).alias("last_completed_at"),
+            F.count(F.lit(1)).alias("events"),
+            F.count_if(status.isin(list(terminal))).alias("terminal_rows"),
+            latest_value(user, [ts, user], where=status == F.lit(reported)).alias("latest_reporter_fk"),
+        )
+    )
+
+
 def open_keys(parents: DataFrame, parent_key: str, log: DataFrame, log_key: str, terminal: Sequence[str]) -> DataFrame:
     """Parents with no log row in a terminal status, ever.
 

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from caseflow import config as C
 from caseflow.config import ReportConfig
 from caseflow.operators.keys import KeySet, key_set, materialize
-from caseflow.plans.latest import latest_report_per_study
+from caseflow.operators.logs import status_summary
+from caseflow.plans.latest import latest_report_per_study, study_latest_classification
 from caseflow.plans.studies import with_study_attributes
 from caseflow.sources.tables import Tables
 
@@ -163,5 +164,27 @@ class Cohort:
 
     def latest_reports(self) -> DataFrame:
         if "latest_reports" not in self._cache:
-            self._cache["latest_reports"] = latest_report_per_study(self.reports())
+            self._cache["latest_reports"] = materialize(latest_report_per_study(self.reports()))
         return self._cache["latest_reports"]
+
+    def status_summary(self) -> DataFrame:
+        """Per cohort study: milestones, terminal rows and latest reporter, from one scan of the status log."""
+        if "status_summary" not in self._cache:
+            self._cache["status_summary"] = materialize(
+                status_summary(self.log("study_statuses", "study_fk"), self.cfg.terminal_statuses)
+            )
+        return self._cache["status_summary"]
+
+    def tat_rows(self) -> DataFrame:
+        """Turnaround rows of cohort studies, repeats kept."""
+        if "tat_rows" not in self._cache:
+            self._cache["tat_rows"] = materialize(self.log("tat_metrics", "study_id"))
+        return self._cache["tat_rows"]
+
+    def classification(self) -> DataFrame:
+        """Per cohort study with reports: classification of the latest response to its latest report."""
+        if "classification" not in self._cache:
+            self._cache["classification"] = materialize(
+                study_latest_classification(self.latest_reports(), self.report_log("ai_model_responses"))
+            )
+        return self._cache["classification"]

@@ -17,14 +17,8 @@ from pyspark.sql import types as T
 
 from caseflow import config as C
 from caseflow.functions import labels as L
-from caseflow.operators.logs import open_keys, status_milestones
 from caseflow.plans.cohort import Cohort
-from caseflow.plans.latest import (
-    author_names,
-    latest_reporter_label,
-    latest_skip_reason,
-    study_latest_classification,
-)
+from caseflow.plans.latest import author_names, latest_skip_reason
 from caseflow.plans.qc import qc_rows_with_authors, rejection_rollup
 
 CASE_DETAIL_COLUMNS = (
@@ -72,16 +66,14 @@ def _left(df: DataFrame, other: DataFrame, key: str = "study_id") -> DataFrame:
 
 
 def _tat_rows(cohort: Cohort) -> DataFrame:
-    return cohort.log("tat_metrics", "study_id").select(
+    return cohort.tat_rows().select(
         "study_id", F.col("created_datetime").alias("m_activated_at"), F.col("completed_datetime").alias("m_completed_at"),
         F.col("tat_min").alias("tat_minutes"),
     )
 
 
 def _milestones(cohort: Cohort) -> DataFrame:
-    if "milestones" not in cohort._cache:
-        cohort._cache["milestones"] = status_milestones(cohort.log("study_statuses", "study_fk"))
-    return cohort._cache["milestones"]
+    return cohort.status_summary()
 
 
 def _activation_columns(activated: Column) -> dict[str, Column]:
@@ -107,16 +99,12 @@ def _fill(col: str, dtype: T.DataType, mode: str) -> Column:
 def case_detail(cohort: Cohort) -> DataFrame:
     """Every cohort study, once per turnaround row, with eligibility, reporter, TAT, breach and classification."""
     cfg = cohort.cfg
-    reporter = latest_reporter_label(cohort.log("study_statuses", "study_fk"), cfg.automation_ids).select(
-        "study_id", F.col("reported_as").alias("_reported_as")
-    )
-    classification = study_latest_classification(
-        cohort.latest_reports(), cohort.report_log("ai_model_responses")
-    ).select("study_id", F.col("classification").alias("_classification"))
+    reporter = _milestones(cohort).select("study_id", "latest_reporter_fk")
+    classification = cohort.classification().select("study_id", F.col("classification").alias("_classification"))
     df = _left(_left(_left(_base(cohort), _tat_rows(cohort)), reporter), classification)
     df = df.withColumns(
         {
-            "reported_as": F.coalesce(F.col("_reported_as"), F.lit(C.NOT_ELIGIBLE)),
+            "reported_as": L.automation_label(F.col("latest_reporter_fk"), cfg.automation_ids),
             "classification": F.coalesce(F.col("_classification"), F.lit(C.NO_CLASSIFICATION)),
             "activated_at": F.col("m_activated_at"),
             "completed_at": F.col("m_completed_at"),
@@ -136,9 +124,7 @@ def qc_rejections(cohort: Cohort) -> DataFrame:
         "study_id", F.col("first_assigned_at").alias("activated_at"), F.col("last_completed_at").alias("completed_at")
     )
     latest = cohort.latest_reports()
-    classification = study_latest_classification(latest, cohort.report_log("ai_model_responses")).select(
-        "study_id", F.col("classification").alias("_classification")
-    )
+    classification = cohort.classification().select("study_id", F.col("classification").alias("_classification"))
     rollup = rejection_rollup(
         qc_rows_with_authors(cohort.report_log("report_qcs"), cohort.reports(), cohort.tables["ancillaries"])
     )
@@ -178,10 +164,11 @@ def qc_rejections(cohort: Cohort) -> DataFrame:
 def pending_cases(cohort: Cohort) -> DataFrame:
     """Cohort studies with no merged, deleted or completed status, ever."""
     cfg = cohort.cfg
-    statuses = cohort.log("study_statuses", "study_fk")
-    open_ = open_keys(_base(cohort), "study_id", statuses, "study_fk", cfg.terminal_statuses)
-    first_event = _milestones(cohort).select("study_id", F.col("first_event_at").alias("activated_at"))
-    df = _left(open_, first_event).withColumns(
+    summary = _milestones(cohort).select(
+        "study_id", F.col("first_event_at").alias("activated_at"), "terminal_rows"
+    )
+    open_ = _left(_base(cohort), summary).where(F.coalesce(F.col("terminal_rows"), F.lit(0)) == 0)
+    df = open_.withColumns(
         {"status": F.lit("PENDING"), "study_link": L.study_link(F.col("study_id"), cfg.link_prefix)}
     ).withColumns(_activation_columns(F.col("activated_at")))
     return report_order(df.select(*cohort.tags, *PENDING_COLUMNS))

@@ -24,7 +24,8 @@ from caseflow.plans import reconcile as RC
 from caseflow.plans import validation as V
 from caseflow.plans.cohort import monthly_cohort_studies, multi_tenant_cohort_studies
 from caseflow.sinks.refresh import read_report, refresh_reports
-from caseflow.sinks.snapshots import SnapshotStore
+from caseflow.sinks.snapshots import SnapshotStore, new_run_id
+from caseflow.streaming import jobs as SJ
 from caseflow.session import ensure_checkpoint_dir, work_root
 from caseflow.sources.tables import Tables
 
@@ -325,3 +326,60 @@ def monthly_case_detail_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 def report_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return RC.report_reconciliation(_cohort(spark, root))
+
+
+# Streaming jobs --------------------------------------------------------------------------------------------
+
+
+def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
+    """A fresh (table, checkpoint) pair for one run of a streaming job over a whole table folder."""
+    base = f"{work_root(spark)}/streams/{job}/{new_run_id()}"
+    return base + "/table", base + "/checkpoint"
+
+
+def _table_glob(root: str, name: str) -> str:
+    """A stream source path matching exactly the table's file or folder."""
+    return f"{root.rstrip('/')}/{{{name}.parquet}}"
+
+
+def streaming_status_milestones(spark: SparkSession, root: str) -> DataFrame:
+    table, ckpt = _stream_dirs(spark, "status_milestones")
+    return SJ.run_status_milestones(spark, _table_glob(root, "study_statuses"), table, ckpt).read()
+
+
+def streaming_latest_report_upsert(spark: SparkSession, root: str) -> DataFrame:
+    table, ckpt = _stream_dirs(spark, "latest_report")
+    return SJ.run_latest_report(spark, _table_glob(root, "reports"), table, ckpt).read()
+
+
+def streaming_skip_reason_latest(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    table, ckpt = _stream_dirs(spark, "skip_reason")
+    return SJ.run_skip_reason_latest(spark, _table_glob(root, "ai_study_logs"), t["ai_skip_reasons"], table, ckpt).read()
+
+
+def streaming_qc_rejection_rollup(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    table, ckpt = _stream_dirs(spark, "qc_rollup")
+    return SJ.run_qc_rejection_rollup(
+        spark, _table_glob(root, "report_qcs"), t["reports"], t["ancillaries"], table, ckpt
+    ).read()
+
+
+def streaming_open_studies(spark: SparkSession, root: str) -> DataFrame:
+    table, ckpt = _stream_dirs(spark, "open_studies")
+    return SJ.run_open_studies(
+        spark, _table_glob(root, "studies"), _table_glob(root, "study_statuses"), table, ckpt
+    ).read()
+
+
+def streaming_hourly_assignments(spark: SparkSession, root: str) -> DataFrame:
+    table, ckpt = _stream_dirs(spark, "hourly_assignments")
+    return SJ.hourly_assignments_view(SJ.run_hourly_assignments(spark, _table_glob(root, "study_statuses"), table, ckpt))
+
+
+def streaming_tat_breach_alerts(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    table, ckpt = _stream_dirs(spark, "tat_breach_alerts")
+    path = SJ.run_tat_breach_alerts(spark, _table_glob(root, "tat_metrics"), t["studies"], table, ckpt)
+    return spark.read.parquet(path).select(*SJ.ALERT_COLUMNS)
