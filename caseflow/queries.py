@@ -21,6 +21,7 @@ from caseflow.plans import rollups as RU
 from caseflow.plans import status as SS
 from caseflow.plans import turnaround as TA
 from caseflow.plans import reconcile as RC
+from caseflow.plans import risk as RK
 from caseflow.plans import validation as V
 from caseflow.plans.cohort import monthly_cohort_studies, multi_tenant_cohort_studies
 from caseflow.sinks.refresh import read_report, refresh_reports
@@ -28,6 +29,7 @@ from caseflow.sinks.snapshots import SnapshotStore, new_run_id
 from caseflow.streaming import jobs as SJ
 from caseflow.session import ensure_checkpoint_dir, work_root
 from caseflow.sources.tables import Tables
+from caseflow.sources.warehouse import SourceSpec, extract_tables
 
 # Deployment profile: the hospital group the hourly reports serve, its automation reader accounts and the
 # case-link host. The month is cut at the newest study of the loaded tables, so a replay of an extract shows
@@ -383,3 +385,23 @@ def streaming_tat_breach_alerts(spark: SparkSession, root: str) -> DataFrame:
     table, ckpt = _stream_dirs(spark, "tat_breach_alerts")
     path = SJ.run_tat_breach_alerts(spark, _table_glob(root, "tat_metrics"), t["studies"], table, ckpt)
     return spark.read.parquet(path).select(*SJ.ALERT_COLUMNS)
+
+
+def tat_breach_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return RK.tat_breach_risk(t["tat_metrics"], t["studies"], DEPLOYMENT)
+
+
+def warehouse_table_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Copy the eleven tables of a Parquet replica at ``root`` into a new landing folder of the cluster and
+    return, per table, its landed row count."""
+    out_root = f"{work_root(spark)}/landing/{new_run_id()}"
+    spec = SourceSpec(fmt="parquet", path_template=root.rstrip("/") + "/{name}.parquet")
+    landed = extract_tables(spark, spec, out_root)
+    counts = [
+        spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows")
+        for n, p in ((r.table_name, r.path) for r in landed.collect())
+    ]
+    from functools import reduce
+
+    return reduce(DataFrame.unionByName, counts)
