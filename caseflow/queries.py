@@ -405,3 +405,15 @@ def warehouse_table_extract(spark: SparkSession, root: str) -> DataFrame:
     from functools import reduce
 
     return reduce(DataFrame.unionByName, counts)
+
+
+INCREMENTAL_INPUTS = ("studies", "branches", "tat_metrics", "reports", "study_statuses", "ai_model_responses")
+
+
+def incremental_case_detail_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """One incremental run of the case detail snapshot over the tables at ``root``, in a fresh state folder."""
+    from caseflow.streaming.incremental import refresh_case_detail
+
+    state = f"{work_root(spark)}/incremental/{new_run_id()}"
+    sources = {n: _table_glob(root, n) for n in INCREMENTAL_INPUTS}
+    return refresh_case_detail(spark, sources, DEPLOYMENT, state)

@@ -7,7 +7,8 @@ from compare import SQL_DIR, assert_same, duck, sql_text
 
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 ORDERED = {"case_detail_report", "case_detail_report_first_match_sla", "qc_rejection_report",
-           "pending_cases_report", "automation_inout_report", "report_snapshot_publish"}
+           "pending_cases_report", "automation_inout_report", "report_snapshot_publish",
+           "incremental_case_detail_refresh"}
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
