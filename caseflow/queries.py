@@ -25,7 +25,9 @@ from caseflow.plans import risk as RK
 from caseflow.plans import validation as V
 from caseflow.plans.cohort import monthly_cohort_studies, multi_tenant_cohort_studies
 from caseflow.sinks.refresh import read_report, refresh_reports
+from caseflow.sinks.quarantine import quarantine
 from caseflow.sinks.snapshots import SnapshotStore, new_run_id
+from caseflow.sources.schemas import CHILD_KEYS
 from caseflow.streaming import jobs as SJ
 from caseflow.session import ensure_checkpoint_dir, work_root
 from caseflow.sources.tables import Tables
@@ -270,11 +272,18 @@ def source_table_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_log_rows(spark: SparkSession, root: str) -> DataFrame:
-    return V.orphan_log_rows(_tables(spark, root))
+    """Counts per child table; the orphan rows themselves go to a quarantine folder per child."""
+    t = _tables(spark, root)
+    run_id = new_run_id()
+    for child, key, parent, parent_key in CHILD_KEYS:
+        quarantine(V.orphan_rows(t, child, key, parent, parent_key), work_root(spark), f"{child}.{key}", run_id)
+    return V.orphan_log_rows(t)
 
 
 def tat_metric_consistency(spark: SparkSession, root: str) -> DataFrame:
-    return TA.tat_metric_consistency(_tables(spark, root)["tat_metrics"])
+    """Inconsistent turnaround rows, written to quarantine and read back from there."""
+    flagged = TA.tat_metric_consistency(_tables(spark, root)["tat_metrics"])
+    return spark.read.schema(flagged.schema).parquet(quarantine(flagged, work_root(spark), "tat_metrics"))
 
 
 def tat_metric_duplicates(spark: SparkSession, root: str) -> DataFrame:
