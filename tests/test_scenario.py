@@ -119,3 +119,11 @@ def test_type_defaults_fill_unmatched_values(spark):
     assert four.activated_at == dt.datetime(1970, 1, 1) and four.activated_hour == 0
     assert four.qc_name == "" and four.rejected_rad_name == "" and four.tat_minutes == 0.0
     assert four.date_hour == "1970-01-01 00:00:00" and four.rejected_reports == 0
+
+
+def test_shuffled_semi_joins_give_the_same_reports(spark, cohort):
+    """Above the broadcast bound the cohort keys are shuffled instead; the rows must not change."""
+    big = build(spark, cfg=replace(S.CONFIG, broadcast_max_rows=0))
+    assert not big.keys.broadcast
+    for report in (case_detail, qc_rejections, pending_cases, automation_inout):
+        assert sorted(report(big).collect()) == sorted(report(cohort).collect())
