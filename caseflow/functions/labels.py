@@ -101,6 +101,11 @@ def classification(findings: Column) -> Column:
     return F.when(text.isNotNull() & (text != F.lit("")), text).otherwise(F.lit(C.NO_CLASSIFICATION))
 
 
+def ntz_literal(value) -> Column:
+    """A wall-clock ``TIMESTAMP_NTZ`` literal, independent of the session and process time zones."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def full_name(first: Column, last: Column) -> Column:
     """First name, one space, last name; NULL when either part is NULL."""
     return F.concat(first, F.lit(" "), last)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from caseflow import config as C
 from caseflow.config import ReportConfig
+from caseflow.functions.labels import ntz_literal
 from caseflow.operators.keys import KeySet, key_set, materialize
 from caseflow.operators.logs import status_summary
 from caseflow.plans.latest import latest_report_per_study, study_latest_classification
@@ -55,7 +56,7 @@ def tenant_studies(tables: Tables, tenant: str, start: dt.datetime | None = None
     """Studies of the tenant's branches, optionally within ``[start, end)`` of creation, with ``client_name``."""
     s = tables["studies"]
     if start is not None:
-        s = s.where((F.col("created_at") >= F.lit(start)) & (F.col("created_at") < F.lit(end)))
+        s = s.where((F.col("created_at") >= ntz_literal(start)) & (F.col("created_at") < ntz_literal(end)))
     b = tenant_branches(tables["branches"], tenant)
     return s.join(b, s["client_fk"] == b["_branch_id"], "inner").drop("_branch_id")
 
@@ -78,7 +79,7 @@ def multi_tenant_branches(branches: DataFrame, tenants) -> DataFrame:
 def multi_tenant_cohort_studies(tables: Tables, cfg: ReportConfig, tenants, as_of: dt.date) -> DataFrame:
     """Month-to-date studies of several tenants, once per matching tenant, from one scan of ``studies``."""
     start, end = month_bounds(as_of)
-    s = tables["studies"].where((F.col("created_at") >= F.lit(start)) & (F.col("created_at") < F.lit(end)))
+    s = tables["studies"].where((F.col("created_at") >= ntz_literal(start)) & (F.col("created_at") < ntz_literal(end)))
     b = multi_tenant_branches(tables["branches"], tenants)
     joined = s.join(b, s["client_fk"] == b["_branch_id"], "inner").drop("_branch_id")
     return with_study_attributes(joined, cfg.procedures).withColumn("study_date", F.to_date("created_at"))

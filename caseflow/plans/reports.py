@@ -91,7 +91,7 @@ def _fill(col: str, dtype: T.DataType, mode: str) -> Column:
         T.LongType(): F.lit(0).cast("long"),
         T.IntegerType(): F.lit(0),
         T.BooleanType(): F.lit(False),
-        T.TimestampNTZType(): F.lit(EPOCH),
+        T.TimestampNTZType(): L.ntz_literal(EPOCH),
     }[dtype]
     return F.coalesce(F.col(col), default)
 
