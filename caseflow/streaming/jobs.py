@@ -216,13 +216,19 @@ def run_hourly_assignments(spark, source: str, table_path: str, checkpoint: str,
     statuses = stream_table(spark, source, "study_statuses", kw.get("max_files"))
     per_hour_study = (
         statuses.where(F.col("status") == F.lit(C.ASSIGNED))
-        .groupBy(F.date_trunc("hour", F.col("created_at")).alias("hour_start"), "study_fk")
+        .groupBy(hour_start(F.col("created_at")).alias("hour_start"), "study_fk")
         .agg(F.count(F.lit(1)).alias("assignments"))
     )
     _run(per_hour_study, checkpoint, _upsert_into(table), available_now=kw.get("available_now", True))
     return table
 
 
+def hour_start(ts):
+    """The clock hour of a wall-clock timestamp, kept as ``TIMESTAMP_NTZ`` (``date_trunc`` would return a
+    session-time-zone timestamp)."""
+    return F.to_timestamp_ntz(F.date_format(ts, "yyyy-MM-dd HH:00:00"))
+
+
 def hourly_assignments_view(table: KeyedTable) -> DataFrame:
     return (
         table.read()

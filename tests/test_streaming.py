@@ -106,7 +106,7 @@ def test_hourly_assignments_stream(spark, scratch, odd):
     table = _two_runs(spark, scratch, odd, "study_statuses",
                       lambda src, out, ck: SJ.run_hourly_assignments(spark, src, out, ck, max_files=1))
     s = Tables(spark, odd)["study_statuses"].where(F.col("status") == "ASSIGNED")
-    want = s.groupBy(F.date_trunc("hour", "created_at").alias("hour_start")).agg(
+    want = s.groupBy(SJ.hour_start(F.col("created_at")).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("assignments"), F.count_distinct("study_fk").alias("studies")
     )
     same(SJ.hourly_assignments_view(table), want)
