@@ -135,7 +135,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **thresholds: float) -> DataFrame:
     """``docs`` with personal data replaced by its kind in brackets, revealing words by ``[WORD]`` or by nothing."""
     columns = docs.columns
-    found = find_personal_data(docs, id_col, text_col, **thresholds)
+    aside = {c: f"_own_{c}" for c in columns if c.lower() == "spans"}
+    found = find_personal_data(docs.withColumnsRenamed(aside), id_col, text_col, **thresholds)
     text = F.col(text_col)
 
     def cut(state: Column, s: Column) -> Column:
@@ -148,4 +149,4 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **
     ordered = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
     clean = F.aggregate(ordered, start, cut, lambda s: F.concat(F.array_join(s["parts"], ""), text.substr(s["at"] + 1, F.length(text))))
-    return found.withColumn(text_col, F.when(F.size("spans") > 0, clean).otherwise(text)).select(*columns)
+    return found.withColumn(text_col, F.when(F.size("spans") > 0, clean).otherwise(text)).select(*[F.col(aside.get(c, c)).alias(c) for c in columns])
