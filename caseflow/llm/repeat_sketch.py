@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from caseflow.llm.text_arrays import mixed
+from caseflow.llm.text_arrays import mixed, packed, unpacked
 
 SECTION_BITS = 23
 _SCHEMA = "section int, cells binary"
@@ -35,18 +35,20 @@ class RepeatSketch:
         cells_of = self.cells
         sections = (self.depth << self.bits) >> wide
 
-        def packed(cells: list[np.ndarray]) -> pa.RecordBatch:
-            """At most two of each cell, as 16 low bits behind the number of cells in each block of 65,536."""
+        def rows(cells: list[np.ndarray]) -> pa.RecordBatch:
+            """At most two of each cell: how many are in each block of 65,536, and the steps between their low 16 bits."""
             c = np.sort(np.concatenate(cells))
             keep = np.ones(len(c), bool)
             keep[2:] = c[2:] != c[:-2]
             c = c[keep]
             counts = np.bincount(c >> 16, minlength=sections * blocks).astype(np.uint32).reshape(sections, blocks)
             ends = np.concatenate(([0], np.cumsum(counts.sum(1, dtype=np.int64))))
-            low = c.astype(np.uint16)
-            rows = [counts[s].tobytes() + low[ends[s] : ends[s + 1]].tobytes() for s in range(sections)]
+            steps = np.diff(c.astype(np.uint16), prepend=np.uint16(0))
+            low, high = steps.astype(np.uint8), (steps >> 8).astype(np.uint8)
+            firsts = np.append(c, 0)[ends[:-1]].astype(np.uint16) - np.append(steps, 0)[ends[:-1]].astype(np.uint16)
+            blobs = [packed(counts[s], firsts[s], low[ends[s] : ends[s + 1]], high[ends[s] : ends[s + 1]]) for s in range(sections)]
             return pa.RecordBatch.from_arrays(
-                [pa.array(range(sections), pa.int32()), pa.array(rows, pa.binary())], names=["section", "cells"])
+                [pa.array(range(sections), pa.int32()), pa.array(blobs, pa.binary())], names=["section", "cells"])
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held, n = [], 0
@@ -56,18 +58,18 @@ class RepeatSketch:
                         held.append(cells.astype(np.uint32))
                         n += len(cells)
                     if n > 1 << 23:
-                        yield packed(held)
+                        yield rows(held)
                         held, n = [], 0
             if n:
-                yield packed(held)
+                yield rows(held)
 
         def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             once: dict[int, np.ndarray] = {}
             for batch in batches:
                 for section, cells in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                    raw = np.frombuffer(cells.as_buffer(), np.uint8)
-                    counts = raw[: 4 * blocks].view(np.uint32)
-                    at = (np.repeat(np.arange(blocks, dtype=np.int64), counts) << 16) | raw[4 * blocks :].view(np.uint16)
+                    counts, first, low, high = unpacked(cells.as_py())
+                    steps = low.astype(np.uint16) | (high.astype(np.uint16) << 8)
+                    at = (np.repeat(np.arange(blocks, dtype=np.int64), counts) << 16) | (np.cumsum(steps, dtype=np.uint16) + first)
                     seen = once.setdefault(section, np.zeros(1 << wide, np.uint8))
                     twice = at[1:][at[1:] == at[:-1]]
                     seen[at] = np.minimum(seen[at] + 1, 2)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.llm.repeat_sketch import RepeatSketch
-from caseflow.llm.repeats import Pieces, merged_runs, repeated_runs, with_runs
+from caseflow.llm.repeats import Pieces, repeated_runs, runs_of, with_runs
 from caseflow.llm.text_arrays import BYTE_CODES, CHUNK_BYTES, text_chunks, windows
 
 _PLACE_BITS = 22
@@ -97,7 +97,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
             total, removed, spans, kept = [], [], [], []
             for text, runs in zip(batch.column("text"), batch.column("runs").to_pylist(), strict=True):
                 data = text.as_buffer().to_pybytes() if text.is_valid else b""
-                gone = merged_runs(runs).tolist()
+                gone = runs_of(runs)
                 edges = [0, *(x for run in gone for x in run), len(data)]
                 kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
                 total.append(len(data))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.llm.repeat_sketch import RepeatSketch
-from caseflow.llm.repeats import Pieces, merged_runs, repeated_runs, with_runs
+from caseflow.llm.repeats import Pieces, repeated_runs, runs_of, with_runs
 from caseflow.llm.text_arrays import find_words, text_chunks, windows, word_hashes
 
 _NONE = np.zeros(0, np.uint8)
@@ -58,7 +58,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             for text, runs in zip(batch.column("text"), batch.column("runs").to_pylist(), strict=True):
                 words = text.as_buffer().to_pybytes().split() if text.is_valid else []
                 total.append(len(words))
-                for a, b in merged_runs(runs)[::-1].tolist():
+                for a, b in reversed(runs_of(runs)):
                     del words[a:b]
                 removed.append(total[-1] - len(words))
                 kept.append(b" ".join(words))

@@ -7,7 +7,6 @@ the first of each, so one passage in a third of all rows costs a row per task, n
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -16,11 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.llm.text_arrays import seen_earlier
+from caseflow.llm.text_arrays import packed, seen_earlier, unpacked
 
 HELD_WINDOWS = 1 << 22
-_SHIPPED = "part int, id long, copy long, runs binary, held binary"
-_MARKED = "id long, copy long, runs binary"
+_SHIPPED = "part int, known int, held binary"
 
 
 @dataclass
@@ -47,19 +45,25 @@ class Pieces:
 Expand = Callable[[Pieces], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
-def run_rows(ids: np.ndarray, copies: np.ndarray, doc: np.ndarray, start: np.ndarray, size: int) -> list[pa.Array]:
-    """One row for each text with its windows merged into runs (first unit, unit after the last)."""
-    order = np.argsort((doc.astype(np.uint64) << np.uint64(32)) | start.astype(np.uint64))
-    doc, start = doc[order], start[order]
-    new = np.concatenate(([True], (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + size)))
-    begins = np.flatnonzero(new)
-    ends = start[np.append(begins[1:], len(start)) - 1] + size
-    of = doc[begins]
-    first = np.flatnonzero(np.concatenate(([True], of[1:] != of[:-1])))
-    offsets = (np.append(first, len(of)) * 16).astype(np.int32)
-    runs = np.stack([start[begins], ends], 1).astype(np.int64)
-    blob = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(runs.tobytes())])
-    return [pa.array(ids[of[first]]), pa.array(copies[of[first]]), blob]
+def merged_runs(runs: np.ndarray) -> np.ndarray:
+    """Sorted (begin, end) rows that neither overlap nor touch."""
+    runs = runs[np.argsort(runs[:, 0])]
+    reach = np.maximum.accumulate(runs[:, 1])
+    begins = np.flatnonzero(np.concatenate(([True], runs[1:, 0] > reach[:-1]))) if len(runs) else np.zeros(0, np.int64)
+    return np.stack([runs[begins, 0], reach[np.append(begins[1:], len(runs)) - 1]], 1) if len(runs) else runs
+
+
+def _run_blobs(ids: np.ndarray, copies: np.ndarray, doc: np.ndarray, start: np.ndarray, size: int, parts: int) -> tuple[list[int], list[bytes]]:
+    """Windows merged into runs, packed by the part that their text belongs to."""
+    place = (doc.astype(np.int64) << 32) | start
+    runs = merged_runs(np.stack([place, place + size], 1))
+    doc = runs[:, 0] >> 32
+    part = (copies[doc] ^ ids[doc]) % parts
+    order = np.argsort(part, kind="stable")
+    doc, part, begin = doc[order], part[order], (runs[order, 0] & 0xFFFFFFFF).astype(np.uint32)
+    length = (runs[order, 1] - runs[order, 0]).astype(np.uint32)
+    edges = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1]))).tolist() + [len(part)]
+    return [int(part[a]) for a in edges[:-1]], [packed(ids[doc[a:b]], copies[doc[a:b]], begin[a:b], length[a:b]) for a, b in zip(edges[:-1], edges[1:], strict=True)]
 
 
 def _places(ids: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -70,42 +74,35 @@ def _places(ids: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
 def repeated_runs(docs: DataFrame, size: int, scan: Callable[[pa.Array], Iterator[Pieces]], expand: Expand) -> DataFrame:
     """``id, copy, runs`` of each text of ``docs(id, copy, text)`` that has a repeated window of ``size`` units.
 
-    ``runs`` holds one or more binary arrays of int64 pairs. Rows without an id take no part.
+    ``runs`` is a binary array of int64 pairs (first unit, unit after the last), in order. Rows without an id take no part.
     """
-    parts = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = 4 * parts  # smaller pieces that are settled one after the other
 
-    def settle(ids: np.ndarray, copies: np.ndarray, pieces: Pieces) -> tuple[list[pa.Array] | None, Pieces]:
+    def settle(ids: np.ndarray, copies: np.ndarray, pieces: Pieces) -> tuple[tuple[list[int], list[bytes]], Pieces]:
         """Runs known to stand earlier among these pieces, and the pieces that hold a first one."""
         hashes, piece, start = expand(pieces)
         doc = pieces.doc[piece]
         later = seen_earlier(hashes, _places(ids, doc, start))
-        rows = run_rows(ids, copies, doc[later], start[later], size) if later.any() else None
         first = np.zeros(len(pieces.key), bool)
         first[piece[~later]] = True
-        return rows, pieces.take(np.flatnonzero(first))
+        return _run_blobs(ids, copies, doc[later], start[later], size, parts) if later.any() else ([], []), pieces.take(np.flatnonzero(first))
 
     def shipped(ids: np.ndarray, copies: np.ndarray, held: list[Pieces]) -> Iterator[pa.RecordBatch]:
-        rows, pieces = settle(ids, copies, Pieces.joined(held))
-        names = ["part", "id", "copy", "runs", "held"]
-        if rows:
-            n = len(rows[0])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(n) % parts, pa.int32()), *rows, pa.nulls(n, pa.binary())], names=names)
-        part = (pieces.key % np.uint64(parts)).astype(np.int32)
-        order = np.argsort(part, kind="stable")
-        pieces, part = pieces.take(order), part[order]
-        edges = np.append(np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1]))), len(part)) if len(part) else [0]
+        (to, blobs), pieces = settle(ids, copies, Pieces.joined(held))
+        names = ["part", "known", "held"]
+        yield pa.RecordBatch.from_arrays([pa.array(to, pa.int32()), pa.array(to, pa.int32()), pa.array(blobs, pa.binary())], names=names)
+        share = (pieces.key % np.uint64(shares)).astype(np.int32)
+        order = np.argsort(share, kind="stable")
+        pieces, share = pieces.take(order), share[order]
+        edges = np.append(np.flatnonzero(np.concatenate(([True], share[1:] != share[:-1]))), len(share)) if len(share) else np.zeros(1, int)
         ends = np.concatenate(([0], np.cumsum(pieces.length)))
         blobs = []
         for a, b in zip(edges[:-1], edges[1:], strict=True):
             used, doc = np.unique(pieces.doc[a:b], return_inverse=True)
-            blobs.append(pickle.dumps((ids[used], copies[used], doc.astype(np.uint32), pieces.key[a:b],
-                                       pieces.start[a:b].astype(np.uint32), pieces.length[a:b].astype(np.uint16),
-                                       pieces.data[ends[a] : ends[b]]), protocol=5))
-        n = len(blobs)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(part[edges[:-1]], pa.int32()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()),
-             pa.nulls(n, pa.binary()), pa.array(blobs, pa.binary())], names=names)
+            steps = [np.diff(x.astype(np.int32), prepend=np.int32(0)) for x in (doc, pieces.start[a:b])]
+            blobs.append(packed(ids[used], copies[used], *steps, pieces.key[a:b], pieces.length[a:b].astype(np.uint16), pieces.data[ends[a] : ends[b]]))
+        yield pa.RecordBatch.from_arrays([pa.array(share[edges[:-1]], pa.int32()), pa.nulls(len(blobs), pa.int32()), pa.array(blobs, pa.binary())], names=names)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, copies, held, n, docs_before = [], [], [], 0, 0
@@ -126,36 +123,53 @@ def repeated_runs(docs: DataFrame, size: int, scan: Callable[[pa.Array], Iterato
         if held:
             yield from shipped(np.concatenate(ids), np.concatenate(copies), held)
 
-    def settled(blobs: list[bytes]) -> Iterator[pa.RecordBatch]:
+    def settled(blobs: list[bytes]) -> pa.RecordBatch:
         ids, copies, held, before = [], [], [], 0
-        for a, b, doc, key, start, length, data in map(pickle.loads, blobs):
-            held.append(Pieces(key, doc.astype(np.int64) + before, start.astype(np.int64), length.astype(np.int64), data))
+        for a, b, doc, start, key, length, data in map(unpacked, blobs):
+            held.append(Pieces(key, np.cumsum(doc) + before, np.cumsum(start), length.astype(np.int64), data))
             ids.append(a)
             copies.append(b)
             before += len(a)
-        rows, _ = settle(np.concatenate(ids), np.concatenate(copies), Pieces.joined(held))
-        if rows:
-            yield pa.RecordBatch.from_arrays(rows, names=["id", "copy", "runs"])
+        (to, found), _ = settle(np.concatenate(ids), np.concatenate(copies), Pieces.joined(held))
+        return pa.RecordBatch.from_arrays([pa.array(to, pa.int32()), pa.array(found, pa.binary())], names=["part", "held"])
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, blobs = None, []
-        for batch in batches:
-            known = batch.filter(batch.column(3).is_valid())
-            if known.num_rows:
-                yield known.select(["id", "copy", "runs"])
-            rest = batch.filter(batch.column(4).is_valid())
-            for p, blob in zip(rest.column(0).to_pylist(), rest.column(4).to_pylist(), strict=True):
-                if p != part and blobs:
-                    yield from settled(blobs)
-                    blobs = []
-                part = p
-                blobs.append(blob)
-        if blobs:
-            yield from settled(blobs)
+        for known, blobs in _by_part(batches):
+            if known is None:
+                yield settled(blobs)
+            else:
+                yield pa.RecordBatch.from_arrays([pa.array([known] * len(blobs), pa.int32()), pa.array(blobs, pa.binary())], names=["part", "held"])
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, blobs in _by_part(batches):
+            ids, copies, begin, length = (np.concatenate(x) for x in zip(*map(unpacked, blobs), strict=True))
+            order = np.lexsort((copies, ids))
+            ids, copies, begin = ids[order], copies[order], begin[order].astype(np.int64)
+            new = np.concatenate(([True], (ids[1:] != ids[:-1]) | (copies[1:] != copies[:-1])))
+            first, place = np.flatnonzero(new), ((np.cumsum(new) - 1) << 32) + begin
+            runs = merged_runs(np.stack([place, place + length[order]], 1))
+            edges = np.searchsorted(runs[:, 0] >> 32, np.arange(len(first) + 1))
+            runs -= (runs[:, :1] >> 32) << 32
+            out = [runs[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array(ids[first]), pa.array(copies[first]), pa.array(out, pa.binary())], names=["id", "copy", "runs"])
 
     found = (docs.where(F.col("id").isNotNull()).mapInArrow(send, _SHIPPED)
-             .repartition("part").sortWithinPartitions("part").mapInArrow(receive, _MARKED))
-    return found.groupBy("id", "copy").agg(F.collect_list("runs").alias("runs"))
+             .repartition("part").sortWithinPartitions("part", "known").mapInArrow(receive, "part int, held binary"))
+    return found.repartition("part").sortWithinPartitions("part").mapInArrow(gather, "id long, copy long, runs binary")
+
+
+def _by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, list[bytes]]]:
+    """Blobs of each run of rows that agree in all columns but the last, with the value of the last of those."""
+    part, blobs = None, []
+    for batch in batches:
+        for *p, blob in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if p != part and blobs:
+                yield part[-1], blobs
+                blobs = []
+            part = p
+            blobs.append(blob)
+    if blobs:
+        yield part[-1], blobs
 
 
 def with_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
@@ -164,12 +178,6 @@ def with_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
                      (F.col("id") == F.col("_id")) & (F.col("copy") == F.col("_copy")), "left").drop("_id", "_copy")
 
 
-def merged_runs(runs: list[bytes] | None) -> np.ndarray:
-    """Sorted runs that neither overlap nor touch, as rows of an array."""
-    if not runs:
-        return np.zeros((0, 2), np.int64)
-    pairs = np.frombuffer(b"".join(runs), np.int64).reshape(-1, 2)
-    pairs = pairs[np.argsort(pairs[:, 0], kind="stable")]
-    reach = np.maximum.accumulate(pairs[:, 1])
-    begins = np.flatnonzero(np.concatenate(([True], pairs[1:, 0] > reach[:-1])))
-    return np.stack([pairs[begins, 0], reach[np.append(begins[1:], len(pairs)) - 1]], 1)
+def runs_of(blob: bytes | None) -> list[list[int]]:
+    """The runs of one text, in order."""
+    return np.frombuffer(blob or b"", np.int64).reshape(-1, 2).tolist()

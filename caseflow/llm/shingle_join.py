@@ -10,7 +10,6 @@ over all documents, so segments made of boilerplate are looked up last. Candidat
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.llm.components import connected_components
-from caseflow.llm.text_arrays import LOWER_CODES, find_words, grouped, mixed, text_chunks, windows, word_hashes
+from caseflow.llm.text_arrays import LOWER_CODES, find_words, grouped, mixed, packed, text_chunks, unpacked, windows, word_hashes
 from caseflow.session import ensure_checkpoint_dir
 
 HELD_KEYS = 1 << 22
@@ -160,13 +159,13 @@ def _candidates(texts: DataFrame, size: int, percent: int) -> DataFrame:
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     common = texts.sparkSession.sparkContext.broadcast(_common_shingles(texts, size))
 
-    def packed(held: list[tuple]) -> pa.RecordBatch:
+    def keyed(held: list[tuple]) -> pa.RecordBatch:
         sets, keys, of, looks = (np.concatenate(x) for x in zip(*held, strict=True))
         part = ((keys >> np.uint64(40)) % np.uint64(parts)).astype(np.int32)
         order = np.argsort(part, kind="stable")
         part, keys, of = part[order], keys[order], (of.astype(np.uint16) | (looks.astype(np.uint16) << 15))[order]
         edges = np.append(np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1]))), len(part))
-        blobs = [pickle.dumps((sets, keys[a:b].astype(np.uint32), (keys[a:b] >> np.uint64(32)).astype(np.uint8), of[a:b]), protocol=5)
+        blobs = [packed(sets, keys[a:b].astype(np.uint32), (keys[a:b] >> np.uint64(32)).astype(np.uint8), np.diff(of[a:b], prepend=np.uint16(0)))
                  for a, b in zip(edges[:-1], edges[1:], strict=True)]
         return pa.RecordBatch.from_arrays([pa.array(part[edges[:-1]]), pa.array(blobs, pa.binary())], names=["part", "held"])
 
@@ -187,7 +186,7 @@ def _candidates(texts: DataFrame, size: int, percent: int) -> DataFrame:
                 for a in range(0, len(codes), HELD_SETS):
                     b = min(a + HELD_SETS, len(codes))
                     if n > HELD_KEYS or before + b - a > HELD_SETS:
-                        yield packed(held)
+                        yield keyed(held)
                         held, n, before, seen = [], 0, 0, np.zeros(0, np.int64)
                     own = (doc >= a) & (doc < b)
                     none = np.zeros(0, np.int64)
@@ -198,11 +197,12 @@ def _candidates(texts: DataFrame, size: int, percent: int) -> DataFrame:
                     before += b - a
                     seen = np.concatenate((seen, codes[a:b]))
         if held:
-            yield packed(held)
+            yield keyed(held)
 
     def matched(blobs: list[bytes]) -> pa.RecordBatch:
         keys, sets, looks = [], [], []
-        for table, low, high, of in map(pickle.loads, blobs):
+        for table, low, high, of in map(unpacked, blobs):
+            of = np.cumsum(of, dtype=np.uint16)
             keys.append(low.astype(np.uint64) | (high.astype(np.uint64) << np.uint64(32)))
             sets.append(table[of & 0x7FFF])
             looks.append(of >> 15 > 0)

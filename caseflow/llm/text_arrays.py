@@ -5,6 +5,7 @@ All hashes are 64-bit polynomial sums that are mixed at the end, the same in eve
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -42,6 +43,16 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def packed(*arrays: np.ndarray) -> bytes:
+    """Arrays as compressed bytes, for rows on their way between tasks."""
+    raw = pickle.dumps(arrays, protocol=5)
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
+
+
+def unpacked(blob: bytes) -> tuple[np.ndarray, ...]:
+    return pickle.loads(pa.decompress(memoryview(blob)[8:], int.from_bytes(blob[:8], "little"), codec="zstd", asbytes=True))
+
+
 def distinct(x: np.ndarray) -> np.ndarray:
     """Sorted values without repeats; a plain sort is faster here than numpy's hashing."""
     x = np.sort(x)
