@@ -1,9 +1,9 @@
 """Count-min sketch over the hashes of a whole corpus that says which of them may occur more than once.
 
 Every task counts its own rows; the partial counts are merged section by section. A count is never too small, so a hash
-that does occur twice is always reported. The merged sketch has a fixed size (``depth * 2**bits / 8`` bytes, one bit a
-cell for "two or more"), whatever the corpus holds; if it is too narrow, more hashes are reported and the exact step
-after it has more to do, with the same result.
+that does occur twice is always reported. The merged sketch has one bit a cell, for "two or more". Its width follows the
+corpus up to a bound, ``depth * 2**most_bits / 8`` bytes; beyond that more hashes are reported, and the exact step after
+it has more to do, with the same result.
 """
 
 from __future__ import annotations
@@ -21,8 +21,10 @@ _SCHEMA = "section int, cells binary"
 
 
 class RepeatSketch:
-    def __init__(self, bits: int = 28, depth: int = 2):
-        self.bits, self.depth = max(bits, 16), depth
+    """``depth`` rows of cells, at least twice ``expected`` in each, but at most ``2**most_bits``."""
+
+    def __init__(self, expected: float, most_bits: int = 28, depth: int = 2):
+        self.bits, self.depth = min(max(int(expected).bit_length() + 1, 16), most_bits), depth
 
     def cells(self, hashes: np.ndarray) -> Iterator[np.ndarray]:
         for row in range(self.depth):

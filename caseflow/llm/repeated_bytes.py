@@ -50,7 +50,7 @@ def _samples(data: np.ndarray, begins: np.ndarray, size: int) -> Iterator[tuple[
 
 
 def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 100,
-                          sketch_bits: int = 27, sketch_depth: int = 2) -> DataFrame:
+                          sketch_bits: int = 28, sketch_depth: int = 2) -> DataFrame:
     """One row for each row of ``docs``: its id, ``n_bytes``, ``n_removed``, ``n_spans`` and the bytes ``kept``.
 
     A byte of the UTF-8 text goes if a string of ``size`` bytes that covers it also starts earlier: in a row with a
@@ -66,7 +66,8 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
             for hashes, _, _ in _samples(data, begins, size):
                 yield hashes
 
-    sketch = RepeatSketch(sketch_bits, sketch_depth).fit(rows.select("text"), sampled)
+    size_of = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    sketch = RepeatSketch(size_of * 4 / size, sketch_bits, sketch_depth).fit(rows.select("text"), sampled)
 
     def scan(column: pa.Array) -> Iterator[Pieces]:
         for first, data, begins in text_chunks(column):

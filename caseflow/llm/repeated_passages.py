@@ -41,7 +41,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("copy"),
                        F.col(text_col).cast("string").alias("text"))
-    sketch = RepeatSketch(sketch_bits, sketch_depth).fit(
+    size_of = rows.agg(F.sum(F.length("text"))).first()[0] or 0
+    sketch = RepeatSketch(size_of / 6, sketch_bits, sketch_depth).fit(  # about six characters a word
         rows.select("text"), lambda batch: (w[0] for w in _word_windows(batch.column(0), size)))
 
     def scan(column: pa.Array) -> Iterator[Pieces]:
