@@ -57,6 +57,15 @@ def _set_codes(doc: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> np.nda
     return np.where(sizes > 0, mixed(total[ends] - total[ends - sizes]), 0).astype(np.uint64).view(np.int64)
 
 
+def _parities(doc: np.ndarray, hashes: np.ndarray, texts: int) -> np.ndarray:
+    """For each text, which of 1,024 cells hold an odd number of its shingles, as signed longs.
+
+    Two sets differ in at least as many shingles as their parities differ in cells.
+    """
+    cells = np.bincount((doc << 10) | (mixed(hashes ^ np.uint64(0x2545F491)) >> np.uint64(54)).astype(np.int64), minlength=texts << 10)
+    return np.packbits((cells & 1).astype(np.uint8)).view(np.int64).reshape(texts, 16)
+
+
 @lru_cache(maxsize=4)
 def _bands(percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Smallest set size of each band and its number of segments."""
@@ -295,14 +304,16 @@ def join_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, codes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            sizes, codes, parity = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros((0, 16), np.int64)]
             for _, doc, hashes, n in distinct_shingles(batch.column(1), size):
                 sizes.append(n)
                 codes.append(_set_codes(doc, hashes, n))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(sizes), pa.int64()), pa.array(np.concatenate(codes))],
-                                             names=["id", "n_shingles", "set_code"])
+                parity.append(_parities(doc, hashes, len(n)))
+            cells = pa.ListArray.from_arrays(pa.array(np.arange(0, 16 * batch.num_rows + 1, 16, dtype=np.int32)), pa.array(np.concatenate(parity).reshape(-1)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(sizes), pa.int64()), pa.array(np.concatenate(codes)), cells],
+                                             names=["id", "n_shingles", "set_code", "parity"])
 
-    sets = rows.mapInArrow(profile, "id long, n_shingles long, set_code long").checkpoint()
+    sets = rows.mapInArrow(profile, "id long, n_shingles long, set_code long, parity array<long>").checkpoint()
     known = rows.where("id is not null")
     first = sets.where("id is not null and n_shingles > 0").groupBy("set_code").agg(F.min("id").alias("first_id"))
     found = _candidates(known.select("text"), size, percent).checkpoint()
@@ -321,9 +332,13 @@ def join_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     members = (found.where("bucket is not null").select("bucket", F.col("b").alias("node"), "looks").distinct()
                .join(groups, "node", "left").select("bucket", "node", "looks", F.coalesce("component", "node").alias("component")))
     mixed_up = members.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    members = members.join(mixed_up.select("bucket"), "bucket", "left_semi").checkpoint()
-    other = members.select("bucket", F.col("node").alias("other"), F.col("component").alias("other_component"))
-    rest = (members.where("looks").join(other, "bucket").where("component <> other_component")
+    known_sets = sets.where("n_shingles > 0").select(F.col("set_code").alias("node"), "n_shingles", "parity").dropDuplicates(["node"])
+    members = members.join(mixed_up.select("bucket"), "bucket", "left_semi").join(known_sets, "node").checkpoint()
+    other = members.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("component", "n_shingles", "parity")], F.col("node").alias("other"))
+    # Sets whose parities differ in more cells than similar sets can differ in shingles need no comparison.
+    apart = sum((F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("other_parity")[i])) for i in range(16)), F.lit(0))
+    close = apart * (100 + percent) <= (F.col("n_shingles") + F.col("other_n_shingles")) * (100 - percent)
+    rest = (members.where("looks").join(other, "bucket").where("component <> other_component").where(close)
             .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
     rest = rest.join(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti").checkpoint()
     if not rest.isEmpty():
