@@ -35,7 +35,7 @@ def study_features(studies: DataFrame, cfg: ReportConfig) -> DataFrame:
         F.hour("created_at").cast("string").alias("hour"),
         F.dayofweek("created_at").cast("string").alias("weekday"),
         "report_type", "in_report_type", "patient_type",
-        F.least(F.col("study_count"), F.lit(5)).cast("double").alias("procedures"),
+        F.col("study_count").cast("double").alias("procedures"),
     )
 
 

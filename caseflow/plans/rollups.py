@@ -283,19 +283,10 @@ def qc_reviewer_activity(qcs: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_patients_by_branch(studies: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Distinct patients per branch: a HyperLogLog++ sketch (merged map-side, so a hot branch is cheap), and an
-    exact distinct count for branches whose estimate is small, where the sketch's error would show."""
-    est = studies.groupBy("client_fk").agg(
+def approx_distinct_patients_by_branch(studies: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Distinct patients per branch from one HyperLogLog sketch each, which is merged map-side and near exact for
+    small branches."""
+    return studies.groupBy("client_fk").agg(
         F.count(F.lit(1)).alias("studies"),
-        F.approx_count_distinct("patient_id", rsd).alias("_estimate"),
-    )
-    small = est.where(F.col("_estimate") < exact_below).select(F.col("client_fk").alias("_small"))
-    exact = (
-        studies.join(small, studies["client_fk"].eqNullSafe(small["_small"]), "left_semi")
-        .groupBy(F.col("client_fk").alias("_cf"))
-        .agg(F.count_distinct("patient_id").alias("_exact"))
-    )
-    return est.join(exact, est["client_fk"].eqNullSafe(exact["_cf"]), "left").select(
-        "client_fk", "studies", F.coalesce(F.col("_exact"), F.col("_estimate")).alias("patients_estimate")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", F.lit(sketch_bits))), F.lit(0)).alias("patients_estimate"),
     )

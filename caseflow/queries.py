@@ -13,6 +13,7 @@ from caseflow import config as C
 from caseflow.config import ReportConfig
 from caseflow.plans import latest as LT
 from caseflow.plans import reports as R
+from caseflow.plans.reports import report_order
 from caseflow.plans import studies as ST
 from caseflow.plans.cohort import Cohort, resolve_as_of, tenant_month_cohort as _cohort_frame
 from caseflow.operators.logs import status_milestones as _milestones
@@ -26,7 +27,7 @@ from caseflow.plans import validation as V
 from caseflow.plans.cohort import monthly_cohort_studies, multi_tenant_cohort_studies
 from caseflow.sinks.refresh import read_report, refresh_reports
 from caseflow.sinks.quarantine import quarantine
-from caseflow.sinks.snapshots import SnapshotStore, new_run_id
+from caseflow.sinks.snapshots import FAILED, SnapshotStore, new_run_id
 from caseflow.sources.schemas import CHILD_KEYS
 from caseflow.streaming import jobs as SJ
 from caseflow.session import ensure_checkpoint_dir, work_root
@@ -58,18 +59,27 @@ def _cohort(spark: SparkSession, root: str, cfg: ReportConfig = DEPLOYMENT) -> C
 # Reports -------------------------------------------------------------------------------------------------
 
 
+def _published(spark: SparkSession, report: DataFrame, target: str) -> DataFrame:
+    """Publishes a report to its own target and returns its rows; an empty one leaves the previous snapshot."""
+    outcome = SnapshotStore(spark, work_root(spark) + "/reports").publish(report, target, on_empty=DEPLOYMENT.on_empty)
+    if outcome.status == FAILED:
+        raise RuntimeError(f"{target} was not published: {outcome.error}")
+    return report_order(spark.read.schema(report.schema).parquet(outcome.path)) if outcome.path else report
+
+
 def case_detail_report(spark: SparkSession, root: str) -> DataFrame:
-    return R.case_detail(_cohort(spark, root))
+    return _published(spark, R.case_detail(_cohort(spark, root)), "case_detail")
 
 
 def case_detail_report_first_match_sla(spark: SparkSession, root: str) -> DataFrame:
     from dataclasses import replace
 
-    return R.case_detail(_cohort(spark, root, replace(DEPLOYMENT, sla_mode="first_match")))
+    report = R.case_detail(_cohort(spark, root, replace(DEPLOYMENT, sla_mode="first_match")))
+    return _published(spark, report, "case_detail_first_match")
 
 
 def qc_rejection_report(spark: SparkSession, root: str) -> DataFrame:
-    return R.qc_rejections(_cohort(spark, root))
+    return _published(spark, R.qc_rejections(_cohort(spark, root)), "qc_rejections")
 
 
 def qc_rejection_report_type_defaults(spark: SparkSession, root: str) -> DataFrame:
@@ -79,11 +89,11 @@ def qc_rejection_report_type_defaults(spark: SparkSession, root: str) -> DataFra
 
 
 def pending_cases_report(spark: SparkSession, root: str) -> DataFrame:
-    return R.pending_cases(_cohort(spark, root))
+    return _published(spark, R.pending_cases(_cohort(spark, root)), "pending_cases")
 
 
 def automation_inout_report(spark: SparkSession, root: str) -> DataFrame:
-    return R.automation_inout(_cohort(spark, root))
+    return _published(spark, R.automation_inout(_cohort(spark, root)), "automation_inout")
 
 
 # Building blocks -----------------------------------------------------------------------------------------
@@ -188,27 +198,27 @@ def approx_distinct_patients_by_branch(spark: SparkSession, root: str) -> DataFr
 
 
 def daily_volume_tat_summary(spark: SparkSession, root: str) -> DataFrame:
-    return RU.daily_volume_tat_summary(case_detail_report(spark, root))
+    return RU.daily_volume_tat_summary(R.case_detail(_cohort(spark, root)))
 
 
 def hourly_activation_volume(spark: SparkSession, root: str) -> DataFrame:
-    return RU.hourly_activation_volume(case_detail_report(spark, root))
+    return RU.hourly_activation_volume(R.case_detail(_cohort(spark, root)))
 
 
 def breach_rate_by_modality_shift(spark: SparkSession, root: str) -> DataFrame:
-    return RU.breach_rate_by_modality_shift(case_detail_report(spark, root))
+    return RU.breach_rate_by_modality_shift(R.case_detail(_cohort(spark, root)))
 
 
 def automation_coverage_by_organ(spark: SparkSession, root: str) -> DataFrame:
-    return RU.automation_coverage_by_organ(automation_inout_report(spark, root))
+    return RU.automation_coverage_by_organ(R.automation_inout(_cohort(spark, root)))
 
 
 def automation_skip_reason_counts(spark: SparkSession, root: str) -> DataFrame:
-    return RU.automation_skip_reason_counts(automation_inout_report(spark, root))
+    return RU.automation_skip_reason_counts(R.automation_inout(_cohort(spark, root)))
 
 
 def pending_backlog_by_client(spark: SparkSession, root: str) -> DataFrame:
-    return RU.pending_backlog_by_client(pending_cases_report(spark, root))
+    return RU.pending_backlog_by_client(R.pending_cases(_cohort(spark, root)))
 
 
 def _cohort_classification_and_qc(cohort: Cohort) -> DataFrame:
@@ -306,8 +316,12 @@ def report_refresh_run(spark: SparkSession, root: str) -> DataFrame:
 def report_snapshot_publish(spark: SparkSession, root: str) -> DataFrame:
     """Publish the case detail report and return what a reader of its target sees afterwards."""
     store = SnapshotStore(spark, work_root(spark) + "/reports")
-    store.publish(case_detail_report(spark, root), "case_detail", on_empty=DEPLOYMENT.on_empty)
-    return read_report(store, "case_detail")
+    report = R.case_detail(_cohort(spark, root))
+    outcome = store.publish(report, "case_detail", on_empty=DEPLOYMENT.on_empty)
+    if outcome.status == FAILED:
+        raise RuntimeError(f"case_detail was not published: {outcome.error}")
+    seen = read_report(store, "case_detail")
+    return report.limit(0) if seen is None else seen  # never published: no rows
 
 
 def multi_tenant_case_detail(spark: SparkSession, root: str) -> DataFrame:
@@ -320,6 +334,8 @@ def multi_tenant_case_detail(spark: SparkSession, root: str) -> DataFrame:
     df = R.case_detail(cohort)
     store = SnapshotStore(spark, work_root(spark) + "/reports")
     outcome = store.publish(df, "case_detail_by_tenant", partition_by=("tenant",))
+    if outcome.status == FAILED:
+        raise RuntimeError(f"{outcome.target} was not published: {outcome.error}")
     return spark.read.schema(df.schema).parquet(outcome.path).select(*df.columns) if outcome.path else df
 
 
@@ -332,6 +348,8 @@ def monthly_case_detail_backfill(spark: SparkSession, root: str) -> DataFrame:
     df = R.case_detail(cohort)
     store = SnapshotStore(spark, work_root(spark) + "/reports")
     outcome = store.publish(df, "case_detail_monthly", partition_by=("report_month",))
+    if outcome.status == FAILED:
+        raise RuntimeError(f"{outcome.target} was not published: {outcome.error}")
     return spark.read.schema(df.schema).parquet(outcome.path).select(*df.columns) if outcome.path else df
 
 

@@ -61,7 +61,7 @@ def refresh_reports(
         as_of = resolve_as_of(spark, tables, cfg.as_of)
         cohort = Cohort.build(tables, cfg, as_of)
     except Exception as exc:  # no cohort: every report fails, the stamp is still written
-        cohort_error = str(exc)[:2000]
+        cohort_error = str(exc)
     for name, build in reports.items():
         if cohort is None:
             outcomes.append(PublishOutcome(name, run_id, FAILED, None, refreshed_at, None, cohort_error))
@@ -70,7 +70,7 @@ def refresh_reports(
         try:
             df = build(cohort)
         except Exception as exc:
-            outcomes.append(PublishOutcome(name, run_id, FAILED, None, refreshed_at, None, str(exc)[:2000]))
+            outcomes.append(PublishOutcome(name, run_id, FAILED, None, refreshed_at, None, str(exc)))
             store.record(outcomes[-1])
             continue
         outcomes.append(store.publish(df, name, on_empty=cfg.on_empty, run_id=run_id, refreshed_at=refreshed_at))

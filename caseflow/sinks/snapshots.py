@@ -12,7 +12,8 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +30,7 @@ LOG_SCHEMA = T.StructType(
         T.StructField("refreshed_at", T.TimestampNTZType()),
         T.StructField("path", T.StringType()),
         T.StructField("error", T.StringType()),
+        T.StructField("sequence", T.LongType()),
     ]
 )
 
@@ -65,9 +67,11 @@ class SnapshotStore:
         return f"{self.root}/snapshots/{target}/{run_id}"
 
     def record(self, outcome: PublishOutcome) -> None:
+        """Log an outcome behind all earlier ones of its target, whatever the clock says."""
+        newest = self.log().where(F.col("target") == F.lit(outcome.target)).agg(F.max("sequence")).first()[0]
         row = (
             outcome.target, outcome.run_id, outcome.status, outcome.row_count, outcome.refreshed_at,
-            outcome.path, outcome.error,
+            outcome.path, outcome.error, (newest or 0) + 1,
         )
         self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
 
@@ -94,7 +98,7 @@ class SnapshotStore:
             writer.parquet(path)
             rows = self.spark.read.parquet(path).count()
         except Exception as exc:  # the outcome records the failure; the caller decides whether to go on
-            outcome = PublishOutcome(target, run_id, FAILED, None, refreshed_at, None, str(exc)[:2000])
+            outcome = PublishOutcome(target, run_id, FAILED, None, refreshed_at, None, str(exc))
             self.record(outcome)
             return outcome
         status = SKIPPED_EMPTY if rows == 0 and on_empty == "keep" else PUBLISHED
@@ -105,20 +109,16 @@ class SnapshotStore:
     def log(self) -> DataFrame:
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except Exception:
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def current_path(self, target: str) -> str | None:
-        w = Window.partitionBy("target").orderBy(F.desc("run_id"))
-        latest = (
-            self.log()
-            .where((F.col("target") == F.lit(target)) & (F.col("status") == F.lit(PUBLISHED)))
-            .withColumn("_rn", F.row_number().over(w))
-            .where(F.col("_rn") == 1)
-            .select("path")
-            .first()
-        )
-        return latest[0] if latest else None
+        """Folder of the snapshot that was logged last; runs of equal sequence go by their id."""
+        published = self.log().where((F.col("target") == F.lit(target)) & (F.col("status") == F.lit(PUBLISHED)))
+        order = F.struct(F.coalesce("sequence", F.lit(0)), "run_id")
+        return published.agg(F.max_by("path", order)).first()[0]
 
     def current(self, target: str) -> DataFrame | None:
         """What a reader of ``target`` sees now, or None if it was never published."""

@@ -133,3 +133,16 @@ def test_organ(spark):
 def test_classification(spark, findings, want):
     row = spark.createDataFrame([(findings,)], "f string").select(L.classification(F.col("f")).alias("c")).first()
     assert row.c == want
+
+
+def test_text_behind_a_json_value_makes_it_invalid(spark):
+    from caseflow.functions.labels import classification
+    from caseflow.functions.rules import study_count
+
+    good = '{"findings": {"case_type": {"classification": "normal"}}}'
+    rows = [('{"list":["a","b"]}', good), (' {"list":["a","b"]} ', good + " "), ('{"list":["a","b"]} tail', good + "x"),
+            ('{"list":["a","b"]},1', good + ", {}"), ('{"list":["a","b"]}}', good + "}"), ('{"list":["a"]}, "w": 2', good + ', "w": 2')]
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "i long, rules string, findings string")
+    got = df.select("i", study_count(F.col("rules")), classification(F.col("findings"))).orderBy("i").collect()
+    none = "No Classification Found"
+    assert [tuple(r)[1:] for r in got] == [(2, "normal")] * 2 + [(0, none)] * 4

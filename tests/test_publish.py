@@ -30,6 +30,14 @@ def test_publish_replace_and_keep_on_empty(spark, scratch):
     assert store.current("t").count() == 0
 
 
+def test_the_last_publish_is_current_whatever_the_clock_says(spark, scratch):
+    store = SnapshotStore(spark, scratch)
+    noon = dt.datetime(2024, 2, 20, 12, 0, 0)
+    for value, at in enumerate((noon, noon, noon, noon - dt.timedelta(minutes=30))):
+        store.publish(spark.createDataFrame([(value,)], "k long"), "t", refreshed_at=at)
+        assert [r.k for r in store.current("t").collect()] == [value]
+
+
 def test_failed_write_keeps_previous_snapshot(spark, scratch):
     store = SnapshotStore(spark, scratch)
     store.publish(spark.createDataFrame([(1,)], "k long"), "t")
