@@ -8,7 +8,8 @@ Reports take a ``ReportConfig`` and never hard-code these values.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from zoneinfo import ZoneInfo
 
 # The ten procedures an automated reader handles, compared case-sensitively against the study name.
 AUTOMATABLE_PROCEDURES: tuple[str, ...] = (
@@ -68,7 +69,7 @@ AS_OF_LATEST_STUDY = "latest_study"
 class ReportConfig:
     """Parameters of one refresh.
 
-    ``as_of`` is a ``datetime.date``, ``"today"`` (the session's current date, read once per run) or
+    ``as_of`` is a ``datetime.date``, ``"today"`` (the current date in ``timezone``, read once per run) or
     ``"latest_study"`` (the creation date of the newest study in the loaded tables, for replays of a
     warehouse extract). ``fill`` is ``"null"`` or ``"type_defaults"`` for unmatched left-join values,
     ``sla_mode`` ``"lowest_match"`` or ``"first_match"``, ``on_empty`` ``"keep"`` or ``"replace"``.
@@ -84,11 +85,9 @@ class ReportConfig:
     fill: str = "null"
     sla_mode: str = "lowest_match"
     on_empty: str = "keep"
-    # Cohorts up to this many studies are broadcast to the log scans; larger ones are shuffled.
-    broadcast_max_rows: int = 2_000_000
+    # The zone whose wall clock the tables keep.
+    timezone: str = "UTC"
 
-    def with_as_of(self, as_of: dt.date) -> "ReportConfig":
-        return replace(self, as_of=as_of)
-
-    def with_tenant(self, tenant: str) -> "ReportConfig":
-        return replace(self, tenant=tenant)
+    def local_time(self, at: dt.datetime | None = None) -> dt.datetime:
+        """The wall clock of ``timezone`` at an instant that knows its zone, by default the present one."""
+        return (at or dt.datetime.now(dt.timezone.utc)).astimezone(ZoneInfo(self.timezone)).replace(tzinfo=None)

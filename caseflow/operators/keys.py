@@ -1,50 +1,28 @@
-"""Key sets that restrict large logs to the parents a report needs.
-
-A key set is broadcast only when its row count, measured on the materialized set, is within a bound;
-above it the semi join falls back to a shuffle on the key, which a large set needs anyway.
-"""
+"""Intermediate tables that several plans of one run share, and logs restricted to the keys in them."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-@dataclass(frozen=True)
-class KeySet:
-    """Distinct non-NULL keys in column ``_key``, with their measured count and broadcast decision."""
-
-    frame: DataFrame
-    rows: int
-    broadcast: bool
-
-    def semi(self, log: DataFrame, log_key: str) -> DataFrame:
-        """Rows of ``log`` whose ``log_key`` is in the set."""
-        keys = F.broadcast(self.frame) if self.broadcast else self.frame
-        return log.join(keys, log[log_key] == keys["_key"], "left_semi")
+from caseflow.session import work_root
 
 
-def checkpoint_dir_is_set(df: DataFrame) -> bool:
-    return df.sparkSession.sparkContext.getCheckpointDir() is not None
+def materialize(df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under the shared work folder and read it from there.
 
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's reliable checkpoint folder and cut its lineage.
-
-    Used for the small shared frames (the cohort and its key sets) that several reports read, so each is
-    computed once and a lost executor does not re-run the scans behind it.
+    Each shared frame is computed once, a lost executor does not re-run the scans behind it, its readers load only
+    the columns they need, and Spark knows its size when it chooses how to join it.
     """
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/shared/{uuid.uuid4().hex}"
+    df.write.partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def key_set(materialized: DataFrame, column: str, max_broadcast_rows: int) -> KeySet:
-    """The non-NULL values of ``column`` of an already materialized frame, with its row count as the bound.
-
-    Repeated keys need no ``distinct``: a semi join keeps each log row at most once whatever the build side
-    holds, and the frame's row count bounds the number of distinct keys.
-    """
-    rows = materialized.count()
-    frame = materialized.where(F.col(column).isNotNull()).select(F.col(column).alias("_key"))
-    return KeySet(frame, rows, rows <= max_broadcast_rows)
+def restrict(log: DataFrame, log_key: str, parents: DataFrame, key: str) -> DataFrame:
+    """Rows of ``log`` whose ``log_key`` is a ``key`` of ``parents``; a log row stays single if a key is repeated."""
+    keys = parents.where(F.col(key).isNotNull()).select(F.col(key).alias("_key"))
+    return log.join(keys, log[log_key] == keys["_key"], "left_semi")

@@ -89,14 +89,14 @@ def status_summary(
     )
 
 
-def open_keys(parents: DataFrame, parent_key: str, log: DataFrame, log_key: str, terminal: Sequence[str]) -> DataFrame:
-    """Parents with no log row in a terminal status, ever.
+def open_parents(parents: DataFrame, parent_key: str, log: DataFrame, log_key: str, terminal: Sequence[str]) -> DataFrame:
+    """Parents with no log row in a terminal status, ever, and the time of their first row as ``first_event_at``.
 
-    A left anti join: NULL keys in the log close nothing, and a parent without log rows stays open.
-    (``NOT IN`` would return nothing as soon as the log held one NULL key.)
+    One pass over the log gives both facts. NULL keys in the log close nothing, and a parent without log rows is open.
     """
-    closed = log.where(F.col("status").isin(list(terminal)) & F.col(log_key).isNotNull()).select(
-        F.col(log_key).alias("_closed_key")
+    facts = log.where(F.col(log_key).isNotNull()).groupBy(F.col(log_key).alias("_log_key")).agg(
+        first_time(F.col("created_at")).alias("first_event_at"),
+        F.count_if(F.col("status").isin(list(terminal))).alias("_terminal_rows"),
     )
-    return parents.join(closed, parents[parent_key] == closed["_closed_key"], "left_anti")
-
+    joined = parents.join(facts, parents[parent_key] == facts["_log_key"], "left")
+    return joined.where(F.coalesce("_terminal_rows", F.lit(0)) == 0).drop("_log_key", "_terminal_rows")

@@ -1,7 +1,7 @@
 """The cohort every report starts from, and the restricted logs built on it.
 
 The cohort is one tenant's studies created from the first day of the ``as_of`` month through ``as_of``. It is
-small next to the history, so it is materialized once, counted, and its study keys restrict each log with a
+small next to the history, so it is materialized once, and its study keys restrict each log with a
 semi join before any grouping: logs are reduced only for cohort studies, never over all history.
 """
 
@@ -10,30 +10,31 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseflow import config as C
 from caseflow.config import ReportConfig
 from caseflow.functions.labels import ntz_literal
-from caseflow.operators.keys import KeySet, key_set, materialize
+from caseflow.operators.keys import materialize, restrict
 from caseflow.operators.logs import status_summary
 from caseflow.plans.latest import latest_report_per_study, study_latest_classification
 from caseflow.plans.studies import with_study_attributes
 from caseflow.sources.tables import Tables
 
 
-def resolve_as_of(spark: SparkSession, tables: Tables, as_of) -> dt.date:
-    """One ``as_of`` date for a whole run."""
+def resolve_as_of(tables: Tables, cfg: ReportConfig, now: dt.datetime | None = None) -> dt.date:
+    """One ``as_of`` date for a whole run that starts at the wall-clock time ``now``, by default the present one."""
+    as_of, today = cfg.as_of, (now or cfg.local_time()).date()
     if isinstance(as_of, dt.datetime):
         return as_of.date()
     if isinstance(as_of, dt.date):
         return as_of
     if as_of in (None, C.AS_OF_TODAY):
-        return spark.range(1).select(F.current_date()).first()[0]
+        return today
     if as_of == C.AS_OF_LATEST_STUDY:
         latest = tables["studies"].agg(F.max("created_at")).first()[0]
-        return latest.date() if latest is not None else spark.range(1).select(F.current_date()).first()[0]
+        return latest.date() if latest is not None else today
     return dt.date.fromisoformat(str(as_of))
 
 
@@ -115,7 +116,6 @@ class Cohort:
     cfg: ReportConfig
     as_of: dt.date
     studies: DataFrame
-    keys: KeySet
     tags: tuple[str, ...] = ()
     _cache: dict = field(default_factory=dict)
 
@@ -131,18 +131,17 @@ class Cohort:
         """Materialize the cohort. ``studies`` overrides the default month window (e.g. several tenants or
         months at once); ``tags`` name extra columns of it that the reports carry in front of their own."""
         frame = materialize(studies if studies is not None else cohort_studies(tables, cfg, as_of))
-        keys = key_set(frame, "id", cfg.broadcast_max_rows)
-        return cls(tables, cfg, as_of, frame, keys, tags)
+        return cls(tables, cfg, as_of, frame, tags)
 
     @property
     def rows(self) -> int:
-        return self.keys.rows
+        return self.studies.count()
 
     def log(self, name: str, key: str) -> DataFrame:
         """A study-keyed log restricted to cohort studies."""
         cache_key = ("log", name, key)
         if cache_key not in self._cache:
-            self._cache[cache_key] = self.keys.semi(self.tables[name], key)
+            self._cache[cache_key] = restrict(self.tables[name], key, self.studies, "id")
         return self._cache[cache_key]
 
     def reports(self) -> DataFrame:
@@ -151,16 +150,11 @@ class Cohort:
             self._cache["reports"] = materialize(self.log("reports", "study_fk"))
         return self._cache["reports"]
 
-    def report_keys(self) -> KeySet:
-        if "report_keys" not in self._cache:
-            self._cache["report_keys"] = key_set(self.reports(), "id", self.cfg.broadcast_max_rows)
-        return self._cache["report_keys"]
-
     def report_log(self, name: str, key: str = "report_fk") -> DataFrame:
         """A report-keyed log restricted to reports of cohort studies."""
         cache_key = ("report_log", name, key)
         if cache_key not in self._cache:
-            self._cache[cache_key] = self.report_keys().semi(self.tables[name], key)
+            self._cache[cache_key] = restrict(self.tables[name], key, self.reports(), "id")
         return self._cache[cache_key]
 
     def latest_reports(self) -> DataFrame:

@@ -60,9 +60,17 @@ def _base(cohort: Cohort) -> DataFrame:
     )
 
 
-def _left(df: DataFrame, other: DataFrame, key: str = "study_id") -> DataFrame:
-    other = other.withColumnRenamed(key, "_j")
-    return df.join(other, df[key] == other["_j"], "left").drop("_j")
+def _left(df: DataFrame, other: DataFrame, fill: str = "null") -> DataFrame:
+    """Joins ``other`` by study. Where a study has no row there, its columns are NULL, or under ``type_defaults`` the
+    zero value of their type; NULLs of rows that do match stay."""
+    other = other.withColumnRenamed("study_id", "_j")
+    joined = df.join(other, df["study_id"] == other["_j"], "left")
+    if fill == "type_defaults":
+        unmatched = F.col("_j").isNull()
+        joined = joined.withColumns(
+            {f.name: F.when(unmatched, _type_default(f.dataType)).otherwise(F.col(f.name)) for f in other.schema if f.name != "_j"}
+        )
+    return joined.drop("_j")
 
 
 def _tat_rows(cohort: Cohort) -> DataFrame:
@@ -81,19 +89,11 @@ def _activation_columns(activated: Column) -> dict[str, Column]:
     return {"activated_hour": hour, "date_hour": L.hour_bucket(activated), "timeframe": L.shift(hour)}
 
 
-def _fill(col: str, dtype: T.DataType, mode: str) -> Column:
-    """An unmatched left-join value: NULL, or under ``type_defaults`` the type's zero value."""
-    if mode != "type_defaults":
-        return F.col(col)
-    default = {
-        T.StringType(): F.lit(""),
-        T.DoubleType(): F.lit(0.0),
-        T.LongType(): F.lit(0).cast("long"),
-        T.IntegerType(): F.lit(0),
-        T.BooleanType(): F.lit(False),
-        T.TimestampNTZType(): L.ntz_literal(EPOCH),
-    }[dtype]
-    return F.coalesce(F.col(col), default)
+def _type_default(dtype: T.DataType) -> Column:
+    """Empty text, the epoch, or zero."""
+    if isinstance(dtype, T.StringType):
+        return F.lit("")
+    return L.ntz_literal(EPOCH) if isinstance(dtype, T.TimestampNTZType) else F.lit(0).cast(dtype)
 
 
 def case_detail(cohort: Cohort) -> DataFrame:
@@ -134,20 +134,14 @@ def qc_rejections(cohort: Cohort) -> DataFrame:
         "study_id", F.col("author_name").alias("last_completed_rad")
     )
     tat = _tat_rows(cohort).select("study_id", "tat_minutes")
-    df = _left(_left(_left(_left(_left(_base(cohort), milestones), tat), classification), rollup), authors)
+    df = _left(_left(_left(_base(cohort), milestones, fill), tat, fill), classification)
+    df = _left(_left(df, rollup, fill), authors, fill)
     df = df.withColumns(
         {
-            "activated_at": _fill("activated_at", T.TimestampNTZType(), fill),
-            "completed_at": _fill("completed_at", T.TimestampNTZType(), fill),
-            "tat_minutes": _fill("tat_minutes", T.DoubleType(), fill),
             "classification": F.coalesce(F.col("_classification"), F.lit(C.NO_CLASSIFICATION)),
             "rejected_reports": F.coalesce(F.col("rejected_reports"), F.lit(0).cast("long")),
             "eqc_rejected_times": F.coalesce(F.col("eqc_rejected_times"), F.lit(0).cast("long")),
             "eqc_rejected": F.coalesce(F.col("eqc_rejected"), F.lit(False)),
-            "rejection_time": _fill("rejection_time", T.TimestampNTZType(), fill),
-            "rejected_rad_name": _fill("rejected_rad_name", T.StringType(), fill),
-            "qc_name": _fill("qc_name", T.StringType(), fill),
-            "last_completed_rad": _fill("last_completed_rad", T.StringType(), fill),
             "study_link": L.study_link(F.col("study_id"), cfg.link_prefix),
         }
     ).withColumns(_activation_columns(F.col("activated_at")))

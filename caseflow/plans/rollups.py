@@ -7,6 +7,7 @@ first groups by (group, study) and so splits a hot group across tasks.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from caseflow import config as C
 from caseflow.config import ReportConfig
 from caseflow.functions import labels as L
-from caseflow.operators.logs import open_keys
+from caseflow.operators.keys import restrict
+from caseflow.operators.logs import open_parents
 from caseflow.plans.cohort import tenant_studies
 from caseflow.plans.latest import author_names, latest_report_per_study, latest_reporter_label
 from caseflow.plans.studies import with_study_attributes
@@ -158,12 +160,8 @@ def reported_vs_authored_mismatch(cohort: DataFrame, statuses: DataFrame, report
 def tenant_open_backlog(tables: Tables, cfg: ReportConfig) -> DataFrame:
     studies = tenant_studies(tables, cfg.tenant)
     s = studies.select(F.col("id").alias("study_id"), F.col("client_fk").alias("client_id"), "client_name", "created_at")
-    statuses = tables["study_statuses"]
-    open_ = open_keys(s, "study_id", statuses, "study_fk", cfg.terminal_statuses)
-    first = statuses.where(F.col("study_fk").isNotNull()).groupBy(F.col("study_fk").alias("_sid")).agg(
-        F.min("created_at").alias("first_event_at")
-    )
-    return open_.join(first, open_["study_id"] == first["_sid"], "left").select(
+    statuses = restrict(tables["study_statuses"], "study_fk", s, "study_id")
+    return open_parents(s, "study_id", statuses, "study_fk", cfg.terminal_statuses).select(
         "study_id", "client_id", "client_name", "created_at", "first_event_at",
         F.trunc(F.to_date("created_at"), "month").alias("study_month"),
     )
@@ -172,14 +170,13 @@ def tenant_open_backlog(tables: Tables, cfg: ReportConfig) -> DataFrame:
 def month_over_month_volume(tables: Tables, cfg: ReportConfig) -> DataFrame:
     """Monthly studies per tenant branch with completed, open and deleted-or-merged counts.
 
-    The status log is reduced to three flags per study in one aggregation, then joined once."""
+    The status log of the tenant's studies is reduced to three flags per study in one aggregation, then joined once."""
     s = tenant_studies(tables, cfg.tenant).select(
         F.col("id").alias("study_id"), F.col("client_fk").alias("client_id"), "client_name", "created_at"
     )
     status = F.col("status")
     flags = (
-        tables["study_statuses"]
-        .where(F.col("study_fk").isNotNull())
+        restrict(tables["study_statuses"], "study_fk", s, "study_id")
         .groupBy(F.col("study_fk").alias("_sid"))
         .agg(
             F.max(status == F.lit(C.COMPLETED)).alias("_completed"),
@@ -290,3 +287,37 @@ def approx_distinct_patients_by_branch(studies: DataFrame, sketch_bits: int = 14
         F.count(F.lit(1)).alias("studies"),
         F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", F.lit(sketch_bits))), F.lit(0)).alias("patients_estimate"),
     )
+
+
+# Escalation and quality follow-up ---------------------------------------------------------------------------
+
+
+def pending_age_buckets(pending: DataFrame, measured_at: dt.datetime) -> DataFrame:
+    """Open studies of the pending report by branch and time since activation; the bounds are the turnaround limits,
+    which only a greater age exceeds."""
+    at = L.ntz_literal(measured_at)
+    age = F.timestamp_diff("MICROSECOND", F.col("activated_at"), at) / F.lit(3_600_000_000.0)
+    bucket = F.when(F.col("activated_at").isNull() | (age < 0), "not activated")
+    for hours, label in ((1, "0-1h"), (3, "1-3h"), (4, "3-4h"), (24, "4-24h")):
+        bucket = bucket.when(age <= hours, label)
+    return pending.groupBy("client_id", bucket.otherwise("over 24h").alias("age_bucket")).agg(
+        F.max("client_name").alias("client_name"),
+        F.count(F.lit(1)).alias("open_studies"),
+        F.min("activated_at").alias("oldest_activated_at"),
+    ).select("client_id", "client_name", "age_bucket", "open_studies", "oldest_activated_at", at.alias("measured_at"))
+
+
+def qc_rejection_daily_summary(studies: DataFrame, rejections: DataFrame) -> DataFrame:
+    """Rejections per branch and day of study creation; ``rejections`` has one row per reviewed study."""
+    r = rejections.withColumnRenamed("study_id", "_sid")
+    rejected, eqc = F.coalesce("rejected_reports", F.lit(0)), F.coalesce("eqc_rejected_times", F.lit(0))
+    return studies.join(r, studies["id"] == r["_sid"], "left").groupBy("study_date", F.col("client_fk").alias("client_id")).agg(
+        F.max("client_name").alias("client_name"),
+        F.count(F.lit(1)).alias("studies"),
+        F.count_if(rejected > 0).alias("rejected_studies"),
+        F.sum(rejected).alias("rejections"),
+        F.count_if(eqc > 0).alias("eqc_rejected_studies"),
+        F.sum(eqc).alias("eqc_rejections"),
+        (F.count_if(rejected > 0) / F.count(F.lit(1))).alias("rejected_share"),
+        F.max("rejection_time").alias("latest_rejection_at"),
+    )

@@ -6,17 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseflow import config as C
-from caseflow.operators.logs import open_keys, status_milestones
+from caseflow.operators.logs import open_parents, status_milestones
 
 
 def open_studies(studies: DataFrame, statuses: DataFrame, terminal=C.TERMINAL_STATUSES) -> DataFrame:
     """Studies with no terminal status row, ever, with their first status time (NULL without rows)."""
     s = studies.select(F.col("id").alias("study_id"), F.col("client_fk").alias("client_id"), "created_at")
-    open_ = open_keys(s, "study_id", statuses, "study_fk", terminal)
-    first = statuses.where(F.col("study_fk").isNotNull()).groupBy(F.col("study_fk").alias("_sid")).agg(
-        F.min("created_at").alias("first_event_at")
-    )
-    return open_.join(first, open_["study_id"] == first["_sid"], "left").select(
+    return open_parents(s, "study_id", statuses, "study_fk", terminal).select(
         "study_id", "client_id", "created_at", "first_event_at"
     )
 

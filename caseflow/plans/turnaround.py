@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from caseflow import config as C
 from caseflow.functions import labels as L
 from caseflow.functions.rules import with_rules_columns
+from caseflow.operators.logs import status_milestones
 from caseflow.plans.status import minutes_between
 
 
@@ -74,3 +75,22 @@ def approx_tat_quantiles_by_modality(metrics: DataFrame, studies: DataFrame, acc
     return joined.groupBy("modality").agg(F.count(F.lit(1)).alias("rows"), q.alias("_q")).select(
         "modality", "rows", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")
     )
+
+
+def unmeasured_completions(studies: DataFrame, statuses: DataFrame, metrics: DataFrame, rules) -> DataFrame:
+    """Completed studies without a turnaround value, with the minutes that the status log suggests.
+
+    Reports count such studies as not breaching; ``likely_breach`` applies the limits to the minutes from first
+    assignment to last completion instead.
+    """
+    log = status_milestones(statuses.where(F.col("status").isin(C.ASSIGNED, C.COMPLETED))).where("last_completed_at is not null")
+    measured = metrics.groupBy(F.col("study_id").alias("_mid")).agg(F.count("tat_min").alias("_values"))
+    s = studies.select(F.col("id"), F.col("client_fk").alias("client_id"))
+    m = study_modality(studies)
+    found = log.join(measured, log["study_id"] == measured["_mid"], "left").where(F.coalesce("_values", F.lit(0)) == 0)
+    df = found.join(s, found["study_id"] == s["id"]).join(m, found["study_id"] == m["_sid"])
+    df = df.withColumn("log_minutes", minutes_between(F.col("first_assigned_at"), F.col("last_completed_at")))
+    return df.select(
+        "study_id", "client_id", "modality", F.col("_values").isNotNull().alias("has_metrics_row"), "first_assigned_at",
+        "last_completed_at", "log_minutes", L.sla_breach(F.col("modality"), F.col("log_minutes"), rules).alias("likely_breach"),
+    )

@@ -57,19 +57,19 @@ def orphan_rows(tables: Tables, child: str, key: str, parent: str, parent_key: s
     return c.where(F.col(key).isNotNull()).join(p, c[key] == p["_pk"], "left_anti")
 
 
-def orphan_log_rows(tables: Tables) -> DataFrame:
-    """Per child table: rows, rows with a NULL parent key, rows pointing to no parent."""
+def orphan_log_rows(tables: Tables, orphans: dict[str, DataFrame]) -> DataFrame:
+    """Per child table: rows, rows with a NULL parent key, rows pointing to no parent, which ``orphans`` holds by child."""
     parts = []
-    for child, key, parent, parent_key in CHILD_KEYS:
+    for child, key, _, _ in CHILD_KEYS:
         label = f"{child}.{key}"
         counts = tables[child].agg(
             F.count(F.lit(1)).alias("rows"), F.count_if(F.col(key).isNull()).alias("null_key_rows")
         ).withColumn("_c", F.lit(label))
-        orphans = orphan_rows(tables, child, key, parent, parent_key).agg(
+        lost = orphans[label].agg(
             F.count(F.lit(1)).alias("orphan_rows")
         ).withColumn("_c2", F.lit(label))
         parts.append(
-            counts.join(orphans, counts["_c"] == orphans["_c2"], "inner").select(
+            counts.join(lost, counts["_c"] == lost["_c2"], "inner").select(
                 F.col("_c").alias("child"), "rows", "null_key_rows", "orphan_rows"
             )
         )

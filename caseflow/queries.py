@@ -6,22 +6,26 @@ They run with the deployment profile below. Library users who need other paramet
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow import config as C
 from caseflow.config import ReportConfig
+from caseflow.operators.keys import materialize
 from caseflow.plans import latest as LT
 from caseflow.plans import reports as R
 from caseflow.plans.reports import report_order
 from caseflow.plans import studies as ST
-from caseflow.plans.cohort import Cohort, resolve_as_of, tenant_month_cohort as _cohort_frame
+from caseflow.plans.cohort import Cohort, month_bounds, resolve_as_of, tenant_month_cohort as _cohort_frame
 from caseflow.operators.logs import status_milestones as _milestones
 from caseflow.plans import qc as QC
 from caseflow.plans import rollups as RU
 from caseflow.plans import status as SS
 from caseflow.plans import turnaround as TA
 from caseflow.plans import reconcile as RC
+from caseflow.plans import refresh_history as RH
 from caseflow.plans import risk as RK
 from caseflow.plans import validation as V
 from caseflow.plans.cohort import monthly_cohort_studies, multi_tenant_cohort_studies
@@ -42,6 +46,7 @@ DEPLOYMENT = ReportConfig(
     automation_ids=(4417, 4418, 4421, 5230, 5231, 6602, 6603),
     link_prefix="https://cases.example/",
     as_of=C.AS_OF_LATEST_STUDY,
+    timezone="Asia/Kolkata",
 )
 
 
@@ -52,7 +57,7 @@ def _tables(spark: SparkSession, root: str) -> Tables:
 
 def _cohort(spark: SparkSession, root: str, cfg: ReportConfig = DEPLOYMENT) -> Cohort:
     tables = _tables(spark, root)
-    as_of = resolve_as_of(spark, tables, cfg.as_of)
+    as_of = resolve_as_of(tables, cfg)
     return Cohort.build(tables, cfg, as_of)
 
 
@@ -101,7 +106,7 @@ def automation_inout_report(spark: SparkSession, root: str) -> DataFrame:
 
 def tenant_month_cohort(spark: SparkSession, root: str) -> DataFrame:
     tables = _tables(spark, root)
-    return _cohort_frame(tables, DEPLOYMENT, resolve_as_of(spark, tables, DEPLOYMENT.as_of))
+    return _cohort_frame(tables, DEPLOYMENT, resolve_as_of(tables, DEPLOYMENT))
 
 
 def study_rules_parse(spark: SparkSession, root: str) -> DataFrame:
@@ -221,6 +226,19 @@ def pending_backlog_by_client(spark: SparkSession, root: str) -> DataFrame:
     return RU.pending_backlog_by_client(R.pending_cases(_cohort(spark, root)))
 
 
+def pending_age_buckets(spark: SparkSession, root: str) -> DataFrame:
+    """Ages at the end of the reported day, or now while that day still runs."""
+    cohort = _cohort(spark, root)
+    day_end = month_bounds(cohort.as_of)[1]
+    return RU.pending_age_buckets(R.pending_cases(cohort), min(day_end, DEPLOYMENT.local_time()))
+
+
+def qc_rejection_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    c = _cohort(spark, root)
+    rollup = QC.qc_rejection_rollup(c.report_log("report_qcs"), c.reports(), c.tables["ancillaries"])
+    return RU.qc_rejection_daily_summary(c.studies, rollup)
+
+
 def _cohort_classification_and_qc(cohort: Cohort) -> DataFrame:
     ids = cohort.studies.select(F.col("id").alias("study_id"), "modality")
     cls = LT.study_latest_classification(cohort.latest_reports(), cohort.report_log("ai_model_responses"))
@@ -274,6 +292,15 @@ def qc_reviewer_activity(spark: SparkSession, root: str) -> DataFrame:
     return RU.qc_reviewer_activity(_tables(spark, root)["report_qcs"])
 
 
+def unmeasured_completions(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return TA.unmeasured_completions(t["studies"], t["study_statuses"], t["tat_metrics"], DEPLOYMENT.sla_rules)
+
+
+def refresh_log_history(spark: SparkSession, root: str) -> DataFrame:
+    return RH.refresh_log_history(*(spark.read.parquet(f"{root}/{name}.parquet") for name in ("refresh_log", "refresh_stamps")))
+
+
 # Validation ------------------------------------------------------------------------------------------------
 
 
@@ -284,10 +311,11 @@ def source_table_profile(spark: SparkSession, root: str) -> DataFrame:
 def orphan_log_rows(spark: SparkSession, root: str) -> DataFrame:
     """Counts per child table; the orphan rows themselves go to a quarantine folder per child."""
     t = _tables(spark, root)
-    run_id = new_run_id()
+    run_id, orphans = new_run_id(), {}
     for child, key, parent, parent_key in CHILD_KEYS:
-        quarantine(V.orphan_rows(t, child, key, parent, parent_key), work_root(spark), f"{child}.{key}", run_id)
-    return V.orphan_log_rows(t)
+        label, rows = f"{child}.{key}", V.orphan_rows(t, child, key, parent, parent_key)
+        orphans[label] = spark.read.schema(rows.schema).parquet(quarantine(rows, work_root(spark), label, run_id))
+    return V.orphan_log_rows(t, orphans)
 
 
 def tat_metric_consistency(spark: SparkSession, root: str) -> DataFrame:
@@ -328,15 +356,13 @@ def multi_tenant_case_detail(spark: SparkSession, root: str) -> DataFrame:
     """Case detail for several tenants in one job, each row tagged with its tenant; one snapshot per tenant."""
     tenants = (DEPLOYMENT.tenant, *OTHER_TENANTS)
     tables = _tables(spark, root)
-    as_of = resolve_as_of(spark, tables, DEPLOYMENT.as_of)
+    as_of = resolve_as_of(tables, DEPLOYMENT)
     studies = multi_tenant_cohort_studies(tables, DEPLOYMENT, tenants, as_of)
     cohort = Cohort.build(tables, DEPLOYMENT, as_of, studies=studies, tags=("tenant",))
-    df = R.case_detail(cohort)
-    store = SnapshotStore(spark, work_root(spark) + "/reports")
-    outcome = store.publish(df, "case_detail_by_tenant", partition_by=("tenant",))
-    if outcome.status == FAILED:
-        raise RuntimeError(f"{outcome.target} was not published: {outcome.error}")
-    return spark.read.schema(df.schema).parquet(outcome.path).select(*df.columns) if outcome.path else df
+    rows = materialize(R.case_detail(cohort), partition_by=("tenant",))
+    for tenant in tenants:
+        _published(spark, rows.where(F.col("tenant") == tenant), f"case_detail_of_{tenant}")
+    return rows
 
 
 def monthly_case_detail_backfill(spark: SparkSession, root: str) -> DataFrame:
@@ -360,9 +386,13 @@ def report_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 # Streaming jobs --------------------------------------------------------------------------------------------
 
 
-def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
-    """A fresh (table, checkpoint) pair for one run of a streaming job over a whole table folder."""
-    base = f"{work_root(spark)}/streams/{job}/{new_run_id()}"
+def _state_dir(spark: SparkSession, job: str, root: str) -> str:
+    """Where a job keeps its state on the tables at ``root``, so that its next run reads only what is new there."""
+    return f"{work_root(spark)}/streams/{job}/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()}"
+
+
+def _stream_dirs(spark: SparkSession, job: str, root: str) -> tuple[str, str]:
+    base = _state_dir(spark, job, root)
     return base + "/table", base + "/checkpoint"
 
 
@@ -372,46 +402,46 @@ def _table_glob(root: str, name: str) -> str:
 
 
 def streaming_status_milestones(spark: SparkSession, root: str) -> DataFrame:
-    table, ckpt = _stream_dirs(spark, "status_milestones")
+    table, ckpt = _stream_dirs(spark, "status_milestones", root)
     return SJ.run_status_milestones(spark, _table_glob(root, "study_statuses"), table, ckpt).read()
 
 
 def streaming_latest_report_upsert(spark: SparkSession, root: str) -> DataFrame:
-    table, ckpt = _stream_dirs(spark, "latest_report")
+    table, ckpt = _stream_dirs(spark, "latest_report", root)
     return SJ.run_latest_report(spark, _table_glob(root, "reports"), table, ckpt).read()
 
 
 def streaming_skip_reason_latest(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    table, ckpt = _stream_dirs(spark, "skip_reason")
+    table, ckpt = _stream_dirs(spark, "skip_reason", root)
     return SJ.run_skip_reason_latest(spark, _table_glob(root, "ai_study_logs"), t["ai_skip_reasons"], table, ckpt).read()
 
 
 def streaming_qc_rejection_rollup(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    table, ckpt = _stream_dirs(spark, "qc_rollup")
+    table, ckpt = _stream_dirs(spark, "qc_rollup", root)
     return SJ.run_qc_rejection_rollup(
         spark, _table_glob(root, "report_qcs"), t["reports"], t["ancillaries"], table, ckpt
     ).read()
 
 
 def streaming_open_studies(spark: SparkSession, root: str) -> DataFrame:
-    table, ckpt = _stream_dirs(spark, "open_studies")
+    table, ckpt = _stream_dirs(spark, "open_studies", root)
     return SJ.run_open_studies(
         spark, _table_glob(root, "studies"), _table_glob(root, "study_statuses"), table, ckpt
     ).read()
 
 
 def streaming_hourly_assignments(spark: SparkSession, root: str) -> DataFrame:
-    table, ckpt = _stream_dirs(spark, "hourly_assignments")
+    table, ckpt = _stream_dirs(spark, "hourly_assignments", root)
     return SJ.hourly_assignments_view(SJ.run_hourly_assignments(spark, _table_glob(root, "study_statuses"), table, ckpt))
 
 
 def streaming_tat_breach_alerts(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    table, ckpt = _stream_dirs(spark, "tat_breach_alerts")
+    table, ckpt = _stream_dirs(spark, "tat_breach_alerts", root)
     path = SJ.run_tat_breach_alerts(spark, _table_glob(root, "tat_metrics"), t["studies"], table, ckpt)
-    return spark.read.parquet(path).select(*SJ.ALERT_COLUMNS)
+    return spark.read.schema(SJ.ALERT_SCHEMA).parquet(path)
 
 
 def tat_breach_risk_model(spark: SparkSession, root: str) -> DataFrame:
@@ -438,9 +468,9 @@ INCREMENTAL_INPUTS = ("studies", "branches", "tat_metrics", "reports", "study_st
 
 
 def incremental_case_detail_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """One incremental run of the case detail snapshot over the tables at ``root``, in a fresh state folder."""
+    """One incremental run of the case detail snapshot over the tables at ``root``: what changed since the last one."""
     from caseflow.streaming.incremental import refresh_case_detail
 
-    state = f"{work_root(spark)}/incremental/{new_run_id()}"
+    state = _state_dir(spark, "case_detail", root)
     sources = {n: _table_glob(root, n) for n in INCREMENTAL_INPUTS}
     return refresh_case_detail(spark, sources, DEPLOYMENT, state)

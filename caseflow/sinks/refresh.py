@@ -52,13 +52,13 @@ def refresh_reports(
     Returns one row per report: (report, status, row_count, refreshed_at). Rerunning with the same inputs and
     ``as_of`` publishes the same rows.
     """
-    refreshed_at = (now or dt.datetime.now()).replace(microsecond=0)
+    refreshed_at = (now or cfg.local_time()).replace(microsecond=0)
     run_id = new_run_id(refreshed_at)
     reports = reports or REPORTS
     outcomes: list[PublishOutcome] = []
     cohort = None
     try:
-        as_of = resolve_as_of(spark, tables, cfg.as_of)
+        as_of = resolve_as_of(tables, cfg, refreshed_at)
         cohort = Cohort.build(tables, cfg, as_of)
     except Exception as exc:  # no cohort: every report fails, the stamp is still written
         cohort_error = str(exc)

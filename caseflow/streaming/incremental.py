@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from caseflow.config import ReportConfig
+from caseflow.operators.keys import materialize
 from caseflow.plans.cohort import Cohort, cohort_studies, resolve_as_of
 from caseflow.plans.reports import case_detail, report_order
 from caseflow.sinks.snapshots import SnapshotStore
@@ -68,7 +69,9 @@ def _record_touched(spark: SparkSession, sources: dict, root: str, max_files: in
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -101,20 +104,23 @@ def refresh_case_detail(
     touched = _read_or_empty(spark, f"{root}/touched", TOUCHED_SCHEMA)
     merged = _read_or_empty(spark, f"{root}/merged", MERGED_SCHEMA)
     pending = touched.join(merged, ["stream", "batch_id"], "left_anti")
-    pending_batches = pending.select("stream", "batch_id").distinct().collect()
 
     frames = {n: spark.read.schema(SCHEMAS[n]).parquet(p) for n, p in sources.items()}
     for n in SCHEMAS:
         frames.setdefault(n, spark.createDataFrame([], SCHEMAS[n]))
     tables = Tables(spark, frames=frames)
-    as_of = resolve_as_of(spark, tables, cfg.as_of)
+    as_of = resolve_as_of(tables, cfg)
     month = cohort_studies(tables, cfg, as_of)
+    store = SnapshotStore(spark, root)
+    previous = store.current(TARGET)
     ids = touched_studies(pending, tables)
+    if previous is not None:  # studies that arrived before their day, or whose branch or month came in since
+        seen = previous.select(F.col("study_id").alias("_seen"))
+        ids = ids.union(month.join(seen, month["id"] == seen["_seen"], "left_anti").select("id")).distinct()
+    ids = materialize(ids)
     touched_cohort = month.join(ids, month["id"] == ids["study_id"], "left_semi")
     fresh = case_detail(Cohort.build(tables, cfg, as_of, studies=touched_cohort))
 
-    store = SnapshotStore(spark, root)
-    previous = store.current(TARGET)
     if previous is None:
         result = fresh
     else:
@@ -125,7 +131,5 @@ def refresh_case_detail(
     outcome = store.publish(result, TARGET, on_empty="replace")
     if outcome.status == "failed":
         raise RuntimeError(outcome.error)
-    if pending_batches:
-        batches = spark.createDataFrame([tuple(r) for r in pending_batches], MERGED_SCHEMA)
-        batches.write.mode("append").parquet(f"{root}/merged")
+    pending.select("stream", "batch_id").distinct().write.mode("append").parquet(f"{root}/merged")
     return report_order(store.current(TARGET))

@@ -239,7 +239,7 @@ def hourly_assignments_view(table: KeyedTable) -> DataFrame:
 
 # Turnaround breach alerts ----------------------------------------------------------------------------------------
 
-ALERT_COLUMNS = ("study_id", "modality", "tat_minutes", "tat_breach")
+ALERT_SCHEMA = "study_id long, modality string, tat_minutes double, tat_breach int"
 
 
 def run_tat_breach_alerts(spark, source: str, studies: DataFrame, alerts_path: str, checkpoint: str, **kw):
@@ -260,7 +260,3 @@ def run_tat_breach_alerts(spark, source: str, studies: DataFrame, alerts_path: s
     if kw.get("available_now", True):
         q.awaitTermination()
     return alerts_path
-
-
-def columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    return df.select(*names)

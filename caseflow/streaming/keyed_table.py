@@ -12,7 +12,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 BATCH = "_batch_id"
 DELETED = "_deleted"
@@ -29,6 +28,10 @@ class KeyedTable:
     def changes_path(self) -> str:
         return f"{self.path}/changes"
 
+    @property
+    def columns_path(self) -> str:
+        return f"{self.path}/columns"
+
     def upsert(self, rows: DataFrame, batch_id: int, deleted: DataFrame | None = None) -> None:
         """Record new values for the keys in ``rows`` and removals for the keys in ``deleted``."""
         out = rows.select(*self.columns).withColumn(DELETED, F.lit(False))
@@ -38,6 +41,8 @@ class KeyedTable:
                 if c not in self.keys:
                     gone = gone.withColumn(c, F.lit(None).cast(rows.schema[c].dataType))
             out = out.unionByName(gone.select(*self.columns).withColumn(DELETED, F.lit(True)))
+        if batch_id == 0:  # readers learn the columns from here as long as no batch has had rows
+            out.limit(0).write.mode("overwrite").parquet(self.columns_path)
         (
             out.withColumn(BATCH, F.lit(int(batch_id)))
             .write.mode("overwrite")
@@ -48,10 +53,8 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows: the latest change per key, without removed keys."""
-        try:
-            changes = self.spark.read.parquet(self.changes_path)
-        except AnalysisException:
-            return None
+        schema = self.spark.read.parquet(self.columns_path).schema.add(BATCH, "long")
+        changes = self.spark.read.schema(schema).parquet(self.changes_path)
         latest = F.max_by(F.struct(*[F.col(c) for c in self.columns], F.col(DELETED)), F.col(BATCH))
         cur = changes.groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(self.keys)]).agg(latest.alias("_row"))
         return cur.where(~F.col(f"_row.{DELETED}")).select(*[F.col(f"_row.{c}").alias(c) for c in self.columns])

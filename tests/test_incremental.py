@@ -19,5 +19,5 @@ def test_two_runs_equal_the_full_report(spark, scratch, data_dir):
     land_rest(pending)
     got = refresh_case_detail(spark, sources, Q.DEPLOYMENT, state)
     tables = Tables(spark, odd)
-    want = case_detail(Cohort.build(tables, Q.DEPLOYMENT, resolve_as_of(spark, tables, Q.DEPLOYMENT.as_of)))
+    want = case_detail(Cohort.build(tables, Q.DEPLOYMENT, resolve_as_of(tables, Q.DEPLOYMENT)))
     same(got, want)

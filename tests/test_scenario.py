@@ -5,7 +5,7 @@ from dataclasses import replace
 
 import pytest
 
-from caseflow.plans.cohort import Cohort
+from caseflow.plans.cohort import Cohort, resolve_as_of
 from caseflow.plans.reports import (
     AUTOMATION_INOUT_COLUMNS, CASE_DETAIL_COLUMNS, PENDING_COLUMNS, QC_REJECTION_COLUMNS,
     automation_inout, case_detail, pending_cases, qc_rejections,
@@ -121,9 +121,25 @@ def test_type_defaults_fill_unmatched_values(spark):
     assert four.date_hour == "1970-01-01 00:00:00" and four.rejected_reports == 0
 
 
-def test_shuffled_semi_joins_give_the_same_reports(spark, cohort):
-    """Above the broadcast bound the cohort keys are shuffled instead; the rows must not change."""
-    big = build(spark, cfg=replace(S.CONFIG, broadcast_max_rows=0))
-    assert not big.keys.broadcast
-    for report in (case_detail, qc_rejections, pending_cases, automation_inout):
-        assert sorted(report(big).collect()) == sorted(report(cohort).collect())
+def test_shuffled_joins_give_the_same_reports(spark, cohort):
+    """Spark broadcasts small tables by their size; without that the rows must not change."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for report in (case_detail, qc_rejections, pending_cases, automation_inout):
+            assert sorted(map(str, report(build(spark)).collect())) == sorted(map(str, report(cohort).collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_type_defaults_leave_nulls_of_matched_rows(spark):
+    """Made-up turnaround row without minutes: it matches, so the value stays unknown."""
+    c = build(spark, cfg=replace(S.CONFIG, fill="type_defaults"), tat_metrics=[(4, S.t("02-20 23:59:59"), None, None)])
+    four = next(r for r in qc_rejections(c).collect() if r.study_id == 4)
+    assert four.tat_minutes is None and four.qc_name == ""
+
+
+def test_today_is_the_date_of_the_configured_zone(spark):
+    cfg = replace(S.CONFIG, as_of="today", timezone="Asia/Kolkata")
+    one_at_night = dt.datetime(2024, 2, 19, 19, 30, tzinfo=dt.timezone.utc)
+    assert resolve_as_of(S.tables(spark), cfg, cfg.local_time(one_at_night)) == dt.date(2024, 2, 20)
