@@ -1,8 +1,9 @@
 """Near-duplicate vectors by binary codes of a random rotation, with correction factors.
 
 The signs of a rotated vector are its code. Together with one stored factor a code gives an unbiased estimate of the
-inner product with any other vector, and a bound of its error. Pairs are compared where they agree in one of several
-groups of code bits; the estimate leaves out those that cannot reach the threshold, and the rest is computed exactly.
+inner product with any other vector, and a bound of its error. Pairs are compared where they lie on the same side of
+all hyperplanes in one of several random groups; the estimate leaves out those that cannot reach the threshold, and the
+rest is computed exactly. No two groups share a hyperplane, so what one group misses the next finds as surely as any pair.
 """
 
 from __future__ import annotations
@@ -55,18 +56,17 @@ def link_similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col:
     head = rows.select(F.size("v").alias("n")).first()
     dims = head.n if head else 1
     largest = rows.groupBy("g").count().agg(F.max("count")).first()[0] or 1
-    same = 1 - math.acos(threshold) / math.pi  # two vectors at the threshold agree in a bit so often
-    width = max(0, min(int(math.log2(largest / rows_a_bucket)) if largest > rows_a_bucket else 0, dims, 30))
+    same = 1 - math.acos(threshold) / math.pi  # a random hyperplane leaves two vectors at the threshold on one side so often
+    width = max(0, min(int(math.log2(largest / rows_a_bucket)) if largest > rows_a_bucket else 0, 30))
     tables = max(1, math.ceil(math.log(1 - recall) / math.log(1 - same**width))) if width else 1
-    random = np.random.default_rng(seed)
-    chosen = np.stack([random.choice(dims, width, replace=False) for _ in range(tables)])
+    planes = np.random.default_rng(seed).normal(size=(dims, tables * width)).astype(np.float32)
     turn = rotation(dims, seed)
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                bits = matrix(batch.column(2)) @ turn > 0
-                codes = (bits[:, chosen] << np.arange(width)).sum(2).astype(np.int32)
+                sides = (matrix(batch.column(2)) @ planes > 0).reshape(batch.num_rows, tables, width)
+                codes = (sides << np.arange(width)).sum(2).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(codes.tolist(), pa.list_(pa.int32()))], names=["id", "g", "v", "codes"])
 
     kind = rows.schema["g"].dataType.simpleString()

@@ -48,6 +48,19 @@ def test_search_in_tiny_tables(spark, rows):
     assert nearest_vectors(df.limit(0), df).count() == 0
 
 
+def test_recall_in_a_large_label(spark):
+    r = np.random.default_rng(8)
+    x, y = r.normal(size=(2, 10_000, 64))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    y -= (x * y).sum(1)[:, None] * x
+    y /= np.linalg.norm(y, axis=1)[:, None]
+    x = np.concatenate((x, 0.931 * x + np.sqrt(1 - 0.931**2) * y)).astype(np.float32)
+    near = sum(int((x[i : i + 2000] @ x.T >= 0.93).sum()) for i in range(0, len(x), 2000)) - len(x)
+    df = spark.createDataFrame([(i, v, 1) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<float>, label int")
+    found = link_similar_vectors(df).agg({"n_links": "sum"}).first()[0]
+    assert near == 20_000 and 0.975 * near <= found <= near
+
+
 def test_links_match_brute_force(spark, rows):
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int").repartition(3)
     got = {r.vec_id: r for r in link_similar_vectors(df).collect()}
