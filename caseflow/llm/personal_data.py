@@ -95,9 +95,10 @@ def revealing_terms(texts: DataFrame, least_texts: int = 3, reach: int = 60, gen
     entities = near.groupBy("entity").agg(F.countDistinct("copy").alias("n_entity")).where(F.col("n_entity") >= least_texts)
     pairs = (near.join(entities, "entity").select("entity", "n_entity", "copy", F.explode("terms").alias("term")).distinct()
              .groupBy("entity", "term").agg(F.count("*").alias("n_both"), F.first("n_entity").alias("n_entity")).where(F.col("n_both") >= least_texts))
-    words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}+"), F.lit(0)))).alias("term"))
-    counts = words.groupBy("term").agg(F.count("*").alias("n_term")).where(F.col("n_term") >= least_texts)
-    total = texts.agg(F.count("*").alias("n"))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}+"), F.lit(0)))
+    once = texts.select("copy", F.array_join(words, " ").alias("words")).dropDuplicates(["copy"])  # a string takes less room than an array
+    counts = once.select(F.explode(F.split("words", " ")).alias("term")).groupBy("term").agg(F.count("*").alias("n_term")).where(F.col("n_term") >= least_texts)
+    total = texts.agg(F.countDistinct("copy").alias("n"))
     shared = F.log2(F.col("n_both") * F.col("n") / (F.col("n_entity") * F.col("n_term")))
     own = F.log2(F.col("n") / F.col("n_entity"))
     scored = pairs.join(counts, "term").join(F.broadcast(total))  # a single row

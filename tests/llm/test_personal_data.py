@@ -51,3 +51,9 @@ def test_revealing_words_are_taken_out(spark):
     assert clean[3].text == "note 3 ask  at the desk: [EMAIL] now" and clean[3].Spans == "z"
     assert clean[105].text == rows[11][1] and clean[900].text == "Grobnik has left"
     assert sanitise(df.limit(0)).count() == 0
+
+
+def test_copies_do_not_hide_revealing_words(spark):
+    rows = [(i, f"note {i % 3} ask Grobnik at the desk: gro@x.org now") for i in range(60)] + [(100 + i, f"note {i} ask at the desk, now or later") for i in range(300)]
+    got = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).where("doc_id < 100").collect()
+    assert len(got) == 60 and all({(s.kind, s.value) for s in x.spans} == {("email", "gro@x.org"), ("remove", "Grobnik")} for x in got)
