@@ -28,9 +28,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicate texts."""
-    first = join_similar_texts(docs).where("component_id = doc_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """One document of each group of near-duplicate texts: the one with the smallest id, or any if none has an id.
+
+    Documents are told apart by id and text together. Different texts under one id, or without an id, are so judged each
+    by itself, and rows that repeat both id and text count as one document.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = join_similar_texts(keyed, "_key").select("_key", "component_id").distinct()
+    ids = keyed.select("_key", "doc_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_key")
+    first = groups.join(ids, "_key").groupBy("component_id").agg(F.min_by("_key", order).alias("_key"))
+    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def clean_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
