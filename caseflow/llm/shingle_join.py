@@ -301,6 +301,7 @@ def join_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    rows = rows.withColumn("text_code", F.xxhash64("text"))  # tells the texts of one id apart
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -310,10 +311,10 @@ def join_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 codes.append(_set_codes(doc, hashes, n))
                 parity.append(_parities(doc, hashes, len(n)))
             cells = pa.ListArray.from_arrays(pa.array(np.arange(0, 16 * batch.num_rows + 1, 16, dtype=np.int32)), pa.array(np.concatenate(parity).reshape(-1)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(sizes), pa.int64()), pa.array(np.concatenate(codes)), cells],
-                                             names=["id", "n_shingles", "set_code", "parity"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(np.concatenate(sizes), pa.int64()), pa.array(np.concatenate(codes)), cells],
+                                             names=["id", "text_code", "n_shingles", "set_code", "parity"])
 
-    sets = rows.mapInArrow(profile, "id long, n_shingles long, set_code long, parity array<long>").checkpoint()
+    sets = rows.mapInArrow(profile, "id long, text_code long, n_shingles long, set_code long, parity array<long>").checkpoint()
     known = rows.where("id is not null")
     first = sets.where("id is not null and n_shingles > 0").groupBy("set_code").agg(F.min("id").alias("first_id"))
     found = _candidates(known.select("text"), size, percent).checkpoint()
@@ -322,8 +323,9 @@ def join_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     def linked(pairs: DataFrame) -> DataFrame:
         """Similar pairs, as ids of the first rows with those sets."""
         codes = pairs.select(F.explode(F.array("a", "b")).alias("set_code")).distinct()
-        wanted = sets.where("id is not null").join(codes, "set_code", "left_semi").groupBy("set_code").agg(F.min("id").alias("id"))
-        texts = known.join(wanted, "id").select("id", "set_code", "text").dropDuplicates(["set_code"])
+        wanted = (sets.where("id is not null").join(codes, "set_code", "left_semi").groupBy("set_code")
+                  .agg(F.min(F.struct("id", "text_code")).alias("first")).select("set_code", "first.*"))
+        texts = known.join(wanted, ["id", "text_code"]).select("id", "set_code", "text").dropDuplicates(["set_code"])
         return _verified(pairs, texts.select("set_code", "text"), size, percent)
 
     links = linked(pairs).checkpoint()

@@ -68,3 +68,10 @@ def test_components_of_paths_and_stars(spark):
     random.Random(1).shuffle(links)
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long").repartition(7)).collect()}
     assert got == {**{i: 0 for i in range(201)}, **{i: 1000 for i in range(1000, 1300)}, 299: 299, 300: 299}
+
+
+def test_texts_that_share_an_id_keep_their_links(spark):
+    text = lambda i, x: " ".join(f"{x}{i}w{k}" for k in range(30))
+    rows = [(i + more, text(i, x) + end) for i in range(40) for x, more, end in (("a", 0, ""), ("b", 0, ""), ("a", 1000, " end"), ("b", 2000, " end"))]
+    got = join_similar_texts(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()
+    assert len(got) == 160 and all(r.component_id == r.doc_id % 1000 for r in got)
