@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _PLAN = "_source string, _block int, _copy int, shard int, target double, source_size long"
@@ -82,26 +82,42 @@ def mixing_plan(docs: DataFrame, source_col: str, weights: Sequence[float], tota
     return docs.sparkSession.createDataFrame(rows, _PLAN)
 
 
+def _words(text_col: str) -> Column:
+    return F.coalesce(F.regexp_count(F.col(text_col), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+
+
 def _sized(docs: DataFrame, id_col: str, text_col: str, blocks: int, seed: int) -> DataFrame:
-    words = F.coalesce(F.regexp_count(F.col(text_col), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    return docs.withColumns({"_size": words, "_block": F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(blocks)).cast("int")})
+    return docs.withColumns({"_size": _words(text_col), "_block": F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(blocks)).cast("int")})
+
+
+def _dealt(sized: DataFrame, plan: DataFrame, id_col: str, source_col: str, shards: int, seed: int) -> DataFrame:
+    """The rows of ``sized`` that have words, with ``_copy``: one for each draw of their block, in the shard that drew it."""
+    plan = plan.where("_block is not null").select("_source", F.col("_block").alias("_b"), "_copy", F.col("shard").alias("_shard"))
+    mixed = sized.where("_size > 0").join(F.broadcast(plan), F.col(source_col).cast("string").eqNullSafe(F.col("_source")) & (F.col("_block") == F.col("_b")))
+    mixed = mixed.withColumn("_order", F.xxhash64(F.col(id_col), "_copy", F.lit(seed + 1)))
+    return mixed.repartition(shards, "_shard").sortWithinPartitions("_shard", "_order")
 
 
 def mixing_shares(docs: DataFrame, weights: Sequence[float], id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
-                  total_share: float = 1.5, most_repeats: float = 2.0, blocks: int = 256, seed: int = 0) -> DataFrame:
+                  total_share: float = 1.5, most_repeats: float = 2.0, shards: int = 16, blocks: int = 256, seed: int = 0) -> DataFrame:
     """One row for each row of ``docs``: id, ``size`` (words), ``source_size``, its source's ``target``, and words ``taken``.
 
     The mix is ``total_share`` times as large as ``docs``, and no source is taken more than ``most_repeats`` times. Each
-    document is taken whole, none or several times. NULL and empty texts have the size 0. Reruns agree.
+    document is taken whole, none or several times: ``taken`` is counted in the texts that ``mix_sources`` deals to its
+    shards. NULL and empty texts have the size 0. Reruns agree.
     """
-    sized = _sized(docs.select(id_col, source_col, text_col), id_col, text_col, blocks, seed).select(id_col, source_col, "_size", "_block")
-    plan = mixing_plan(sized, source_col, weights, total_share, most_repeats, 1, blocks, seed)
-    times = plan.where("_block is not null").groupBy("_source", "_block").agg(F.count("*").alias("_times"))
+    sized = _sized(docs.select(id_col, source_col, text_col), id_col, text_col, blocks, seed)
+    plan = mixing_plan(sized.select(source_col, "_size", "_block"), source_col, weights, total_share, most_repeats, shards, blocks, seed)
     source = plan.where("_block is null").select("_source", "target", "source_size")
-    # Both tables have at most a row for each source and block.
-    out = (sized.join(F.broadcast(source), F.col(source_col).cast("string").eqNullSafe(F.col("_source"))).drop("_source")
-           .join(F.broadcast(times.withColumnRenamed("_block", "_b")), F.col(source_col).cast("string").eqNullSafe(F.col("_source")) & (F.col("_block") == F.col("_b")), "left"))
-    return out.select(id_col, F.col("_size").alias("size"), "source_size", "target", (F.col("_size") * F.coalesce("_times", F.lit(0))).alias("taken"))
+    dealt = _dealt(sized, plan, id_col, source_col, shards, seed)
+    # Rows that agree in id and source share a block, so each of them is taken once for every copy.
+    taken = (dealt.select(F.col(id_col).alias("_id"), F.col(source_col).alias("_from"), _words(text_col).alias("_n"), "_copy")
+             .groupBy("_id", "_from", "_n").agg((F.col("_n") * F.countDistinct("_copy")).alias("taken")))
+    same = F.col(id_col).eqNullSafe(F.col("_id")) & F.col(source_col).eqNullSafe(F.col("_from")) & (F.col("_size") == F.col("_n"))
+    # The table of sources has a row for each.
+    out = (sized.select(id_col, source_col, "_size").join(F.broadcast(source), F.col(source_col).cast("string").eqNullSafe(F.col("_source")))
+           .join(taken, same, "left"))
+    return out.select(id_col, F.col("_size").alias("size"), "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float], id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
@@ -110,9 +126,6 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], id_col: str = "doc_id
 
     The columns are those of ``docs``. Documents without words are not drawn.
     """
-    sized = _sized(docs, id_col, text_col, blocks, seed).where("_size > 0")
+    sized = _sized(docs, id_col, text_col, blocks, seed)
     plan = mixing_plan(sized.select(source_col, "_size", "_block"), source_col, weights, total_share, most_repeats, shards, blocks, seed)
-    plan = plan.where("_block is not null").select("_source", F.col("_block").alias("_b"), "_copy", F.col("shard").alias("_shard"))
-    mixed = sized.join(F.broadcast(plan), F.col(source_col).cast("string").eqNullSafe(F.col("_source")) & (F.col("_block") == F.col("_b")))
-    mixed = mixed.withColumn("_order", F.xxhash64(F.col(id_col), "_copy", F.lit(seed + 1)))
-    return mixed.repartition(shards, "_shard").sortWithinPartitions("_shard", "_order").select(*docs.columns)
+    return _dealt(sized, plan, id_col, source_col, shards, seed).select(*docs.columns)

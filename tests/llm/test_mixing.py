@@ -32,3 +32,15 @@ def test_sources_come_near_their_targets(spark):
     assert mixed.columns == df.columns and mixed.rdd.getNumPartitions() == 5
     assert sum(len(r.text.split()) for r in mixed.collect()) == sum(t for _, t in by.values())
     assert mixing_shares(df.limit(0), (3, 1, 2)).count() == 0 and mix_sources(df.limit(0), (1,)).count() == 0
+
+
+def test_shares_are_those_of_the_mix(spark):
+    rows = [(i, "abc"[i % 3], "w " * (i % 3 * 5)) for i in range(3000)]  # source a has no words, yet takes the first weight
+    df = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    taken = {}
+    for r in mixing_shares(df, (3, 1, 2)).collect():
+        taken["abc"[r.doc_id % 3]] = taken.get("abc"[r.doc_id % 3], 0) + r.taken
+    mixed = dict.fromkeys("abc", 0)
+    for r in mix_sources(df, (3, 1, 2)).collect():
+        mixed[r.source] += len(r.text.split())
+    assert taken == mixed and taken["b"] < taken["c"]
