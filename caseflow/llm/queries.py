@@ -15,6 +15,7 @@ from caseflow.llm.language import train_languages
 from caseflow.llm.mixing import mixing_shares
 from caseflow.llm.nearest import nearest_vectors
 from caseflow.llm.personal_data import PATTERNS, find_personal_data
+from caseflow.llm.prefix_tree import build_prefix_tree, digest_ends
 from caseflow.llm.repeated_bytes import remove_repeated_bytes
 from caseflow.llm.repeated_passages import remove_repeated_passages
 from caseflow.llm.shingle_join import join_similar_texts
@@ -112,3 +113,11 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     model = train_languages(docs.where(_fold(5) != 0))
     return model.predict(docs.select("doc_id", "text")).select("doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score", "in_reach")
+
+
+def conversation_prefix_nodes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every distinct beginning of the conversations, with a digest of the conversations that end there."""
+    tree = build_prefix_tree(turns, conversations)
+    return tree.nodes.join(digest_ends(tree.ends), "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
