@@ -16,11 +16,13 @@ from caseflow.llm.mixing import mixing_shares
 from caseflow.llm.nearest import nearest_vectors
 from caseflow.llm.personal_data import PATTERNS, find_personal_data
 from caseflow.llm.prefix_tree import build_prefix_tree, digest_ends
+from caseflow.llm.quality_rules import apply_cutoffs, measure_texts, safe_cutoffs
 from caseflow.llm.repeated_bytes import remove_repeated_bytes
 from caseflow.llm.repeated_passages import remove_repeated_passages
 from caseflow.llm.shingle_join import join_similar_texts
 from caseflow.llm.similar_vectors import link_similar_vectors
 from caseflow.llm.toxicity import train_toxicity
+from caseflow.session import ensure_checkpoint_dir
 
 TOXIC_AT = 0.3
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -121,3 +123,11 @@ def conversation_prefix_nodes(turns: DataFrame, conversations: DataFrame) -> Dat
     return tree.nodes.join(digest_ends(tree.ends), "node", "left").select(
         "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
         F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Quality measures of every document, and whether it passes the rules that labelled documents allow."""
+    ensure_checkpoint_dir(spark)
+    measured = measure_texts(read_table(spark, root, "documents")).checkpoint()
+    judged = apply_cutoffs(measured, safe_cutoffs(measured, read_table(spark, root, "labels")))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed_rules")
