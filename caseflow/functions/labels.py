@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from caseflow import config as C
-from caseflow.functions.rules import strict_json
+from caseflow.functions.rules import json_value
 
 
 def spine_test(name: Column) -> Column:
@@ -97,7 +97,8 @@ def study_link(study_id: Column, prefix: str) -> Column:
 
 def classification(findings: Column) -> Column:
     """``findings.case_type.classification`` when it is a non-empty JSON string, else 'No Classification Found'."""
-    leaf = F.try_variant_get(strict_json(findings), "$.findings.case_type.classification", "variant")
+    schema = "struct<findings:struct<case_type:struct<classification:variant>>>"
+    leaf = json_value(findings, schema)["findings"]["case_type"]["classification"]
     text = F.when(F.schema_of_variant(leaf) == F.lit("STRING"), F.variant_get(leaf, "$", "string"))
     return F.when(text.isNotNull() & (text != F.lit("")), text).otherwise(F.lit(C.NO_CLASSIFICATION))
 

@@ -43,22 +43,24 @@ def study_name(clean: Column) -> Column:
     return F.array_join(F.regexp_extract_all(raw, F.lit(TOKEN_PATTERN), 0), " ")
 
 
-def strict_json(text: Column) -> Column:
-    """The value of a text that is one JSON value and nothing else; NULL otherwise.
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-    The parser ignores what follows a complete value, so the text is also read inside an array and an object, where
-    anything behind it is an error or a second element.
+
+def json_value(text: Column, schema: str) -> Column:
+    """The value of a text that is one JSON value and nothing else, read as the type ``schema``; NULL otherwise.
+
+    Parts of another type than the schema's are NULL. A key may be repeated; its last value counts. The text is read
+    inside an array and an object, where anything behind the value is an error or a second element.
     """
-    row = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    field = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    alone = F.array_size(F.try_variant_get(row, "$", "array<variant>")) == 1
-    return F.when(alone & field.isNotNull(), F.try_variant_get(row, "$[0]", "variant"))
+    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _JSON_OPTIONS)) == 1
+    field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), f"v {schema}", _JSON_OPTIONS)
+    return F.when(alone, field["v"])
 
 
 def study_count(clean: Column) -> Column:
     """Element count of the top-level ``list`` array of valid JSON; 0 otherwise."""
-    items = F.try_variant_get(strict_json(clean), "$.list", "array<variant>")
-    return F.coalesce(F.array_size(items).cast("long"), F.lit(0).cast("long"))
+    items = json_value(clean, "struct<list:array<string>>")["list"]
+    return F.when(items.isNull(), F.lit(0)).otherwise(F.size(items)).cast("long")
 
 
 def mod_study_code(clean: Column) -> Column:

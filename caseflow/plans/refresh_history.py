@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LOG_COLUMNS = ("run_id", "tenant", "report", "logged_at", "refreshed_at", "status", "row_count", "error")
@@ -22,3 +22,23 @@ def refresh_log_history(log: DataFrame, stamps: DataFrame) -> DataFrame:
         "run_id", "tenant", "report", "last.status", "last.row_count", "attempts", "last.refreshed_at", "freshness_stamp",
         "last.error",
     )
+
+
+def stale_report_periods(history: DataFrame, published: str = "published", failed: str = "failed") -> DataFrame:
+    """Unbroken series of runs of ``refresh_log_history`` in which a report was not published.
+
+    Readers kept seeing the rows of ``snapshot_at``, the published run before, until ``stale_until``, the one after.
+    ``stamped_runs`` called old data fresh.
+    """
+    runs = Window.partitionBy("tenant", "report").orderBy("refreshed_at", "run_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    fresh = F.col("status").eqNullSafe(published)
+    # A published run and the stale ones behind it share a number; the period before the first has number 0.
+    periods = history.withColumn("number", F.count_if(fresh).over(runs)).groupBy("tenant", "report", "number").agg(
+        F.max(F.when(fresh, F.col("refreshed_at"))).alias("snapshot_at"),
+        F.min(F.when(~fresh, F.struct("refreshed_at", "run_id"))).alias("first"),
+        F.count_if(~fresh).alias("runs"), F.count_if(F.col("status") == failed).alias("failed_runs"),
+        F.count_if(~fresh & F.col("freshness_stamp").isNotNull()).alias("stamped_runs"))
+    until = F.lead("snapshot_at").over(Window.partitionBy("tenant", "report").orderBy("number"))
+    return periods.withColumn("stale_until", until).where("runs > 0").select(
+        "tenant", "report", F.col("first.run_id").alias("first_run_id"), F.col("first.refreshed_at").alias("stale_from"), "stale_until", "snapshot_at",
+        "runs", "failed_runs", "stamped_runs")

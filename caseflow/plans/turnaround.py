@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from caseflow import config as C
 from caseflow.functions import labels as L
 from caseflow.functions.rules import with_rules_columns
+from caseflow.operators.keys import materialize
 from caseflow.operators.logs import status_milestones
+from caseflow.operators.quantiles import exact_median
+from caseflow.plans.latest import author_automation_label, latest_report_per_study
 from caseflow.plans.status import minutes_between
 
 
@@ -94,3 +97,29 @@ def unmeasured_completions(studies: DataFrame, statuses: DataFrame, metrics: Dat
         "study_id", "client_id", "modality", F.col("_values").isNotNull().alias("has_metrics_row"), "first_assigned_at",
         "last_completed_at", "log_minutes", L.sla_breach(F.col("modality"), F.col("log_minutes"), rules).alias("likely_breach"),
     )
+
+
+def automation_turnaround_comparison(studies: DataFrame, reports: DataFrame, metrics: DataFrame, qcs: DataFrame,
+                                     automation_ids, rules=C.SLA_RULES) -> DataFrame:
+    """Eligible studies with a known author, by modality and by whether automation wrote the latest report.
+
+    A study's turnaround is its greatest one, so repeated metrics rows change nothing.
+    """
+    s = with_rules_columns(studies).where(L.loose_eligibility(F.col("study_name")) == C.ELIGIBLE).select("id", "modality")
+    authors = author_automation_label(studies, latest_report_per_study(reports), automation_ids).where("latest_rad_fk is not null")
+    rejected = (reports.select(F.col("id").alias("report_id"), "study_fk").join(
+        qcs.where(F.col("status").isin(list(C.REJECTION_STATUSES))), F.col("report_id") == F.col("report_fk"), "left_semi")
+        .select(F.col("study_fk").alias("rejected_study")).distinct())
+    turnaround = metrics.groupBy(F.col("study_id").alias("timed_study")).agg(F.max("tat_min").alias("minutes"))
+    known = (s.join(authors, F.col("id") == F.col("study_id")).join(turnaround, F.col("id") == F.col("timed_study"), "left")
+             .join(rejected, F.col("id") == F.col("rejected_study"), "left")
+             .select("modality", "out_report_type", "minutes", L.sla_breach(F.col("modality"), F.col("minutes"), rules).alias("breach"),
+                     F.col("rejected_study").isNotNull().alias("rejected")))
+    known = materialize(known)
+    group = ["modality", "out_report_type"]
+    medians = exact_median(known, group, "minutes").select(F.struct(*group).alias("of"), "median")
+    sums = known.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("studies"), F.count("minutes").alias("timed_studies"), F.avg("minutes").alias("avg_tat_minutes"),
+        F.sum("breach").alias("breached_studies"), F.count_if("rejected").alias("rejected_studies"))
+    return sums.join(medians, F.struct(*group) == F.col("of"), "left").select(
+        *group, "studies", "timed_studies", "avg_tat_minutes", F.col("median").alias("median_tat_minutes"), "breached_studies", "rejected_studies")

@@ -30,8 +30,10 @@ from caseflow.plans import risk as RK
 from caseflow.plans import validation as V
 from caseflow.plans.cohort import monthly_cohort_studies, multi_tenant_cohort_studies
 from caseflow.sinks.refresh import read_report, refresh_reports
-from caseflow.sinks.quarantine import quarantine
+from caseflow.sinks.quarantine import quarantine, quarantine_bad_rows, read_bad_rows
+from caseflow.sinks.sheets import export_report_sheets
 from caseflow.sinks.snapshots import FAILED, SnapshotStore, new_run_id
+from caseflow.sources.local_time import land_local_tables
 from caseflow.sources.schemas import CHILD_KEYS
 from caseflow.streaming import jobs as SJ
 from caseflow.session import ensure_checkpoint_dir, work_root
@@ -297,6 +299,26 @@ def unmeasured_completions(spark: SparkSession, root: str) -> DataFrame:
     return TA.unmeasured_completions(t["studies"], t["study_statuses"], t["tat_metrics"], DEPLOYMENT.sla_rules)
 
 
+def automation_turnaround_comparison(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return TA.automation_turnaround_comparison(
+        t["studies"], t["reports"], t["tat_metrics"], t["report_qcs"], DEPLOYMENT.automation_ids, DEPLOYMENT.sla_rules)
+
+
+def hourly_open_backlog(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return SS.hourly_open_backlog(t["studies"], t["branches"], t["study_statuses"], DEPLOYMENT.terminal_statuses)
+
+
+def status_dwell_times(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return SS.status_dwell_times(t["study_statuses"], t["studies"])
+
+
+def stale_report_periods(spark: SparkSession, root: str) -> DataFrame:
+    return RH.stale_report_periods(refresh_log_history(spark, root))
+
+
 def refresh_log_history(spark: SparkSession, root: str) -> DataFrame:
     return RH.refresh_log_history(*(spark.read.parquet(f"{root}/{name}.parquet") for name in ("refresh_log", "refresh_stamps")))
 
@@ -328,6 +350,26 @@ def tat_metric_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return TA.tat_metric_duplicates(_tables(spark, root)["tat_metrics"])
 
 
+def tat_metrics_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The bad rows of this run, from the table that keeps those of all runs."""
+    run_id = quarantine_bad_rows(_tables(spark, root), work_root(spark))
+    return read_bad_rows(spark, work_root(spark)).where(F.col("run_id") == run_id).select(
+        "run_id", "source", "issue", "parent_key", "row_time", "record")
+
+
+# Loading ---------------------------------------------------------------------------------------------------
+
+TIMED_TABLES = ("studies", "study_statuses", "reports", "tat_metrics", "ai_model_responses", "report_qcs", "ai_study_logs")
+
+
+def local_time_load(spark: SparkSession, root: str) -> DataFrame:
+    """Lands the tables that keep UTC instants with the wall-clock times of the business zone; returns the studies."""
+    frames = {name: spark.read.parquet(f"{root}/{name}.parquet") for name in TIMED_TABLES}
+    landed = land_local_tables(frames, DEPLOYMENT.timezone, f"{work_root(spark)}/local/{new_run_id()}")
+    return landed["studies"].select(F.col("id").alias("study_id"), F.col("client_fk").alias("client_id"), "created_at",
+                                    F.to_date("created_at").alias("study_date"))
+
+
 # Publishing and multi-run jobs ----------------------------------------------------------------------------
 
 # Other hospital groups served alongside the main tenant, for the multi-tenant run. 'ashvaram' is a subset of
@@ -341,6 +383,11 @@ def report_refresh_run(spark: SparkSession, root: str) -> DataFrame:
     return refresh_reports(spark, _tables(spark, root), DEPLOYMENT, store)
 
 
+def report_sheet_export(spark: SparkSession, root: str) -> DataFrame:
+    """The four reports as delimited text for spreadsheet users; returns what became of each."""
+    return export_report_sheets(_tables(spark, root), DEPLOYMENT, SnapshotStore(spark, work_root(spark) + "/sheets"))
+
+
 def report_snapshot_publish(spark: SparkSession, root: str) -> DataFrame:
     """Publish the case detail report and return what a reader of its target sees afterwards."""
     store = SnapshotStore(spark, work_root(spark) + "/reports")

@@ -65,13 +65,13 @@ def refresh_reports(
     for name, build in reports.items():
         if cohort is None:
             outcomes.append(PublishOutcome(name, run_id, FAILED, None, refreshed_at, None, cohort_error))
-            store.record(outcomes[-1])
+            store.try_record(outcomes[-1])
             continue
         try:
             df = build(cohort)
         except Exception as exc:
             outcomes.append(PublishOutcome(name, run_id, FAILED, None, refreshed_at, None, str(exc)))
-            store.record(outcomes[-1])
+            store.try_record(outcomes[-1])
             continue
         outcomes.append(store.publish(df, name, on_empty=cfg.on_empty, run_id=run_id, refreshed_at=refreshed_at))
     stamps = [(t, freshness_label(refreshed_at), refreshed_at) for t in STAMPED_TARGETS]

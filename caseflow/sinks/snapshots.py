@@ -9,6 +9,7 @@ an empty or failed run leaves the previous snapshot current.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 from dataclasses import dataclass
 
@@ -75,6 +76,13 @@ class SnapshotStore:
         )
         self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
 
+    def try_record(self, outcome: PublishOutcome) -> None:
+        """Log a failure; a log that cannot be written either must not stop the reports behind this one."""
+        try:
+            self.record(outcome)
+        except Exception as exc:
+            logging.getLogger(__name__).error("%s of %s was not logged: %s", outcome.status, outcome.target, exc)
+
     def publish(
         self,
         df: DataFrame,
@@ -99,11 +107,14 @@ class SnapshotStore:
             rows = self.spark.read.parquet(path).count()
         except Exception as exc:  # the outcome records the failure; the caller decides whether to go on
             outcome = PublishOutcome(target, run_id, FAILED, None, refreshed_at, None, str(exc))
-            self.record(outcome)
+            self.try_record(outcome)
             return outcome
         status = SKIPPED_EMPTY if rows == 0 and on_empty == "keep" else PUBLISHED
         outcome = PublishOutcome(target, run_id, status, rows, refreshed_at, path if status == PUBLISHED else None)
-        self.record(outcome)
+        try:
+            self.record(outcome)
+        except Exception as exc:  # readers find a snapshot only through the log, so this one was not published
+            return PublishOutcome(target, run_id, FAILED, None, refreshed_at, None, str(exc))
         return outcome
 
     def log(self) -> DataFrame:
@@ -114,11 +125,13 @@ class SnapshotStore:
                 raise
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
-    def current_path(self, target: str) -> str | None:
-        """Folder of the snapshot that was logged last; runs of equal sequence go by their id."""
+    def published_paths(self, target: str, newest: int) -> list[str]:
+        """Folders of the snapshots that were logged last, newest first; runs of equal sequence go by their id."""
         published = self.log().where((F.col("target") == F.lit(target)) & (F.col("status") == F.lit(PUBLISHED)))
-        order = F.struct(F.coalesce("sequence", F.lit(0)), "run_id")
-        return published.agg(F.max_by("path", order)).first()[0]
+        return [r.path for r in published.orderBy(F.coalesce("sequence", F.lit(0)).desc(), F.desc("run_id")).limit(newest).collect()]
+
+    def current_path(self, target: str) -> str | None:
+        return next(iter(self.published_paths(target, 1)), None)
 
     def current(self, target: str) -> DataFrame | None:
         """What a reader of ``target`` sees now, or None if it was never published."""

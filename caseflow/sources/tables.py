@@ -1,6 +1,6 @@
 """Loading the input tables.
 
-``load_tables`` reads each table from a folder of Parquet files (``<root>/<name>.parquet``) or from the
+``Tables`` reads each table from a folder of Parquet files (``<root>/<name>.parquet``) or from the
 session catalog, checks it against its declared schema and projects it to exactly the declared columns.
 Only the columns a plan uses reach the Parquet reader: the projection and any filter pushed by Catalyst
 show up as ``ReadSchema`` and ``PushedFilters`` in the scan.
@@ -8,7 +8,7 @@ show up as ``ReadSchema`` and ``PushedFilters`` in the scan.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,26 +65,3 @@ class Tables(Mapping[str, DataFrame]):
 
     def __len__(self) -> int:
         return len(TABLE_NAMES)
-
-    def has(self, name: str) -> bool:
-        try:
-            self[name]
-            return True
-        except (KeyError, Exception):
-            return False
-
-    def replaced(self, **frames: DataFrame) -> "Tables":
-        """A copy with some tables swapped, e.g. a log already restricted to a cohort."""
-        out = Tables(self.spark, self.root)
-        out._frames = dict(self._frames)
-        for name, df in frames.items():
-            out._frames[name] = df
-        return out
-
-
-def load_tables(spark: SparkSession, root: str | None = None, names: Iterable[str] = TABLE_NAMES) -> Tables:
-    """Load and check the named tables now, so a schema problem fails the run before any report starts."""
-    tables = Tables(spark, root)
-    for name in names:
-        tables[name]
-    return tables

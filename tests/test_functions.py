@@ -123,6 +123,7 @@ def test_organ(spark):
         ('{"findings":{"case_type":{"classification":" Normal "}}}', " Normal "),
         ('{"findings":{"case_type":{"classification":""}}}', "No Classification Found"),
         ('{"findings":{"case_type":{"classification":3}}}', "No Classification Found"),
+        ('{"id":1,"id":2,"findings":{"case_type":{"classification":"normal","p":1,"p":2}}}', "normal"),
         ('{"findings":{"case_type":{}}}', "No Classification Found"),
         ('{"error":"timeout"}', "No Classification Found"),
         ('{"findings":{"case_type":{"classification":"normal"', "No Classification Found"),
@@ -146,3 +147,11 @@ def test_text_behind_a_json_value_makes_it_invalid(spark):
     got = df.select("i", study_count(F.col("rules")), classification(F.col("findings"))).orderBy("i").collect()
     none = "No Classification Found"
     assert [tuple(r)[1:] for r in got] == [(2, "normal")] * 2 + [(0, none)] * 4
+
+
+def test_repeated_keys_are_valid_json(spark):
+    from caseflow.functions.rules import study_count
+
+    texts = ['{"x":1,"x":2,"list":["a","b"]}', '{"list":["a",{"y":1,"y":2}]}', '{"list":"[1,2]"}', '{"list":[1]},"w":{"list":[1]}', "{'list':[1]}", "[1]", "null"]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    assert [r[0] for r in df.orderBy("i").select(study_count(F.col("t"))).collect()] == [2, 2, 0, 0, 0, 0, 0]
