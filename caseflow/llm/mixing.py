@@ -3,17 +3,22 @@
 Documents fall into blocks by a hash. How many blocks of each source the mix takes follows from the targets; a splitting
 tree then deals these quotas to the output shards: each node draws, by the multivariate hypergeometric distribution, how
 many blocks of each source go left. Every shard so gets an exact, random number of blocks per source, and takes them from
-the source's permuted blocks, where no two shards overlap. Only block totals reach the driver: ``blocks`` a source.
+the source's permuted blocks, where no two shards overlap. The number of shards follows the corpus, unless it is given.
+Only block totals reach the driver: as many a source as there are blocks.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SHARD_BYTES = 1 << 27  # of text
+LEAST_SHARDS = 16
+BLOCKS_A_SOURCE = 256
 _PLAN = "_source string, _block int, _copy int, shard int, target double, source_size long"
 
 
@@ -55,8 +60,8 @@ def _draws(block_sizes: np.ndarray, target: float, random: np.random.Generator)
     return drawn
 
 
-def mixing_plan(docs: DataFrame, source_col: str, weights: Sequence[float], total_share: float = 1.5, most_repeats: float = 2.0,
-                shards: int = 16, blocks: int = 256, seed: int = 0) -> DataFrame:
+def mixing_plan(docs: DataFrame, source_col: str, weights: Sequence[float], total_share: float, most_repeats: float,
+                shards: int, blocks: int, seed: int) -> DataFrame:
     """``_source, _block, _copy, shard, target, source_size``: a row for each block drawn, and one without block a source.
 
     ``docs`` has ``source_col``, ``_block`` and ``_size``. Sources are ordered by code point, NULL last, and take
@@ -86,46 +91,54 @@ def _words(text_col: str) -> Column:
     return F.coalesce(F.regexp_count(F.col(text_col), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def _sized(docs: DataFrame, id_col: str, text_col: str, blocks: int, seed: int) -> DataFrame:
-    return docs.withColumns({"_size": _words(text_col), "_block": F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(blocks)).cast("int")})
+def _shards(docs: DataFrame, text_col: str, total_share: float) -> int:
+    """Enough shards for ``total_share`` times the texts."""
+    held = docs.agg(F.sum(F.octet_length(F.col(text_col).cast("string")))).first()[0] or 0
+    return max(LEAST_SHARDS, math.ceil(held * total_share / SHARD_BYTES))
 
 
-def _dealt(sized: DataFrame, plan: DataFrame, id_col: str, source_col: str, shards: int, seed: int) -> DataFrame:
-    """The rows of ``sized`` that have words, with ``_copy``: one for each draw of their block, in the shard that drew it."""
-    plan = plan.where("_block is not null").select("_source", F.col("_block").alias("_b"), "_copy", F.col("shard").alias("_shard"))
-    mixed = sized.where("_size > 0").join(F.broadcast(plan), F.col(source_col).cast("string").eqNullSafe(F.col("_source")) & (F.col("_block") == F.col("_b")))
-    mixed = mixed.withColumn("_order", F.xxhash64(F.col(id_col), "_copy", F.lit(seed + 1)))
-    return mixed.repartition(shards, "_shard").sortWithinPartitions("_shard", "_order")
+def _mixed(docs: DataFrame, weights: Sequence[float], id_col: str, source_col: str, text_col: str, total_share: float, most_repeats: float,
+           shards: int | None, seed: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All rows with their size, the sources with their targets, and the rows drawn: each copy in the shard that drew it.
+
+    Rows are kept whole in the column ``row``, so no column of theirs gets in the way.
+    """
+    shards = shards or _shards(docs, text_col, total_share)
+    blocks = max(BLOCKS_A_SOURCE, 2 * shards)
+    sized = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(source_col).cast("string").alias("source"), _words(text_col).alias("_size"),
+                        F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(blocks)).cast("int").alias("_block"))
+    plan = mixing_plan(sized.select("source", "_size", "_block"), "source", weights, total_share, most_repeats, shards, blocks, seed)
+    drawn = plan.where("_block is not null").select("_source", F.col("_block").alias("_b"), "_copy", "shard")
+    dealt = sized.where("_size > 0").join(F.broadcast(drawn), F.col("source").eqNullSafe(F.col("_source")) & (F.col("_block") == F.col("_b")))
+    dealt = dealt.withColumn("_order", F.xxhash64(F.col("row").getField(id_col), "_copy", F.lit(seed + 1)))
+    return (sized, plan.where("_block is null").select("_source", "target", "source_size"),
+            dealt.repartitionById(shards, F.col("shard")).sortWithinPartitions("_order"))
 
 
 def mixing_shares(docs: DataFrame, weights: Sequence[float], id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
-                  total_share: float = 1.5, most_repeats: float = 2.0, shards: int = 16, blocks: int = 256, seed: int = 0) -> DataFrame:
+                  total_share: float = 1.5, most_repeats: float = 2.0, shards: int | None = None, seed: int = 0) -> DataFrame:
     """One row for each row of ``docs``: id, ``size`` (words), ``source_size``, its source's ``target``, and words ``taken``.
 
     The mix is ``total_share`` times as large as ``docs``, and no source is taken more than ``most_repeats`` times. Each
     document is taken whole, none or several times: ``taken`` is counted in the texts that ``mix_sources`` deals to its
     shards. NULL and empty texts have the size 0. Reruns agree.
     """
-    sized = _sized(docs.select(id_col, source_col, text_col), id_col, text_col, blocks, seed)
-    plan = mixing_plan(sized.select(source_col, "_size", "_block"), source_col, weights, total_share, most_repeats, shards, blocks, seed)
-    source = plan.where("_block is null").select("_source", "target", "source_size")
-    dealt = _dealt(sized, plan, id_col, source_col, shards, seed)
+    only = docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), F.col(text_col).alias("text"))
+    sized, sources, dealt = _mixed(only, weights, "id", "source", "text", total_share, most_repeats, shards, seed)
     # Rows that agree in id and source share a block, so each of them is taken once for every copy.
-    taken = (dealt.select(F.col(id_col).alias("_id"), F.col(source_col).alias("_from"), _words(text_col).alias("_n"), "_copy")
+    taken = (dealt.select(F.col("row.id").alias("_id"), F.col("source").alias("_from"), _words("row.text").alias("_n"), "_copy")
              .groupBy("_id", "_from", "_n").agg((F.col("_n") * F.countDistinct("_copy")).alias("taken")))
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & F.col(source_col).eqNullSafe(F.col("_from")) & (F.col("_size") == F.col("_n"))
+    same = F.col("id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_from")) & (F.col("_size") == F.col("_n"))
     # The table of sources has a row for each.
-    out = (sized.select(id_col, source_col, "_size").join(F.broadcast(source), F.col(source_col).cast("string").eqNullSafe(F.col("_source")))
+    out = (sized.select("row.id", "source", "_size").join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("_source")))
            .join(taken, same, "left"))
-    return out.select(id_col, F.col("_size").alias("size"), "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+    return out.select(F.col("id").alias(id_col), F.col("_size").alias("size"), "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float], id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
-                total_share: float = 1.5, most_repeats: float = 2.0, shards: int = 16, blocks: int = 256, seed: int = 0) -> DataFrame:
-    """The mix itself: the rows of ``docs``, repeated as often as taken, in ``shards`` partitions, each in random order.
+                total_share: float = 1.5, most_repeats: float = 2.0, shards: int | None = None, seed: int = 0) -> DataFrame:
+    """The mix itself: the rows of ``docs``, repeated as often as taken, one shard a partition, each in random order.
 
-    The columns are those of ``docs``. Documents without words are not drawn.
+    The columns are those of ``docs``, whatever their names. Documents without words are not drawn.
     """
-    sized = _sized(docs, id_col, text_col, blocks, seed)
-    plan = mixing_plan(sized.select(source_col, "_size", "_block"), source_col, weights, total_share, most_repeats, shards, blocks, seed)
-    return _dealt(sized, plan, id_col, source_col, shards, seed).select(*docs.columns)
+    return _mixed(docs, weights, id_col, source_col, text_col, total_share, most_repeats, shards, seed)[2].select("row.*")

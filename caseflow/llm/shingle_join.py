@@ -6,6 +6,9 @@ differences, H + 1 units (one for an equal segment, one more for a segment with
 Every set is indexed by the content of its segments, and for some segments also by the content less one shingle; the
 larger set of a pair looks up its H + 1 cheapest units. A unit's cost is how common its rarest shingle is, from counts
 over all documents, so segments made of boilerplate are looked up last. Candidates are verified on the full sets.
+
+Where many sets share a segment, each is compared with one of them only. Those that this leaves in different components
+must also agree in a second unit to be compared: one of their rarest shingles, of which similar sets share at least one.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +26,10 @@ from caseflow.llm.components import connected_components
 from caseflow.llm.text_arrays import LOWER_CODES, find_words, grouped, mixed, packed, text_chunks, unpacked, windows, word_hashes
 from caseflow.session import ensure_checkpoint_dir
 
-HELD_KEYS = 1 << 22
+HELD_KEYS = 1 << 20
 HELD_SETS = 1 << 15
 MEMBERS_A_TASK = 512
+SHINGLES_A_PART = 1 << 21
 _COUNT_BITS = 20
 _COUNT_SECTIONS = 16
 
@@ -163,10 +168,24 @@ def _common_shingles(texts: DataFrame, size: int) -> np.ndarray:
     return np.minimum(out.reshape(-1), 2**31).astype(np.uint32)
 
 
-def _candidates(texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """``a, b, bucket, looks``: sets that share a key. Of more than two, all are listed beside the first that looks."""
-    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    common = texts.sparkSession.sparkContext.broadcast(_common_shingles(texts, size))
+def _rarest(texts: DataFrame, size: int, percent: int, common: Broadcast) -> DataFrame:
+    """``set_code, shingle``: so many of each set's rarest shingles that two similar sets share one of them."""
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = batch.column(0).to_numpy()
+            for first, doc, hashes, sizes in distinct_shingles(batch.column(1), size):
+                order = np.lexsort((hashes, common.value[hashes >> np.uint64(64 - _COUNT_BITS)], doc))
+                place = np.arange(len(doc)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                kept = place < (sizes - (percent * sizes + 99) // 100 + 1)[doc]
+                yield pa.RecordBatch.from_arrays([pa.array(codes[first + doc[kept]]), pa.array(hashes[order][kept].view(np.int64))], names=["set_code", "shingle"])
+
+    return texts.mapInArrow(choose, "set_code long, shingle long")
+
+
+def _candidates(texts: DataFrame, size: int, percent: int, common: Broadcast) -> DataFrame:
+    """``a, b, bucket``: sets that share a key. Of more than two, all are listed beside the first that looks."""
+    shingles = int(common.value.sum(dtype=np.int64))
+    parts = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), shingles // SHINGLES_A_PART)
 
     def keyed(held: list[tuple]) -> pa.RecordBatch:
         sets, keys, of, looks = (np.concatenate(x) for x in zip(*held, strict=True))
@@ -239,8 +258,7 @@ def _candidates(texts: DataFrame, size: int, percent: int) -> DataFrame:
         else:
             of = group = code = np.zeros(0, np.int64)
         bucket = pa.array(code[group].astype(np.uint64).view(np.int64), mask=sizes[group] < 3)
-        return pa.RecordBatch.from_arrays([pa.array(sets[begins[group]]), pa.array(sets[of]), bucket, pa.array(looks[of])],
-                                          names=["a", "b", "bucket", "looks"])
+        return pa.RecordBatch.from_arrays([pa.array(sets[begins[group]]), pa.array(sets[of]), bucket], names=["a", "b", "bucket"])
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, blobs = None, []
@@ -254,8 +272,8 @@ def _candidates(texts: DataFrame, size: int, percent: int) -> DataFrame:
         if blobs:
             yield matched(blobs)
 
-    found = (texts.mapInArrow(send, "part int, held binary").repartition("part").sortWithinPartitions("part")
-             .mapInArrow(receive, "a long, b long, bucket long, looks boolean"))
+    found = (texts.mapInArrow(send, "part int, held binary").repartition(parts, "part").sortWithinPartitions("part")
+             .mapInArrow(receive, "a long, b long, bucket long"))
     return found.where("a <> b or bucket is not null").distinct()
 
 
@@ -317,32 +335,41 @@ def join_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     sets = rows.mapInArrow(profile, "id long, text_code long, n_shingles long, set_code long, parity array<long>").checkpoint()
     known = rows.where("id is not null")
     first = sets.where("id is not null and n_shingles > 0").groupBy("set_code").agg(F.min("id").alias("first_id"))
-    found = _candidates(known.select("text"), size, percent).checkpoint()
+    common = spark.sparkContext.broadcast(_common_shingles(known.select("text"), size))
+    found = _candidates(known.select("text"), size, percent, common).checkpoint()
     pairs = found.where("a <> b").select("a", "b").distinct()
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        """Similar pairs, as ids of the first rows with those sets."""
-        codes = pairs.select(F.explode(F.array("a", "b")).alias("set_code")).distinct()
-        wanted = (sets.where("id is not null").join(codes, "set_code", "left_semi").groupBy("set_code")
+    def texts_of(codes: DataFrame) -> DataFrame:
+        """One text for each of some sets."""
+        wanted = (sets.where("id is not null").join(codes.distinct(), "set_code", "left_semi").groupBy("set_code")
                   .agg(F.min(F.struct("id", "text_code")).alias("first")).select("set_code", "first.*"))
-        texts = known.join(wanted, ["id", "text_code"]).select("id", "set_code", "text").dropDuplicates(["set_code"])
-        return _verified(pairs, texts.select("set_code", "text"), size, percent)
+        return known.join(wanted, ["id", "text_code"]).select("set_code", "text").dropDuplicates(["set_code"])
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        return _verified(pairs, texts_of(pairs.select(F.explode(F.array("a", "b")).alias("set_code"))), size, percent)
+
+    def in_several(members: DataFrame, key: str) -> DataFrame:
+        """Members whose key is shared by more than one component."""
+        mixed_up = members.groupBy(key).agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+        return members.join(mixed_up.select(key), key, "left_semi")
 
     links = linked(pairs).checkpoint()
     groups = connected_components(links)
     # Where more than two sets met, those not compared with each other may still join two components.
-    members = (found.where("bucket is not null").select("bucket", F.col("b").alias("node"), "looks").distinct()
-               .join(groups, "node", "left").select("bucket", "node", "looks", F.coalesce("component", "node").alias("component")))
-    mixed_up = members.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    known_sets = sets.where("n_shingles > 0").select(F.col("set_code").alias("node"), "n_shingles", "parity").dropDuplicates(["node"])
-    members = members.join(mixed_up.select("bucket"), "bucket", "left_semi").join(known_sets, "node").checkpoint()
-    other = members.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("component", "n_shingles", "parity")], F.col("node").alias("other"))
+    members = (found.where("bucket is not null").select("bucket", F.col("b").alias("node")).distinct()
+               .join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component")))
+    left = in_several(members, "bucket").select(F.col("node").alias("set_code"), "component").distinct().checkpoint()
+    keyed = in_several(_rarest(texts_of(left.select("set_code")), size, percent, common).join(left, "set_code"), "shingle")
+    known_sets = sets.where("n_shingles > 0").select("set_code", "n_shingles", "parity").dropDuplicates(["set_code"])
+    keyed = keyed.join(known_sets, "set_code").checkpoint()
+    other = keyed.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("set_code", "component", "n_shingles", "parity")])
     # Sets whose parities differ in more cells than similar sets can differ in shingles need no comparison.
     apart = sum((F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("other_parity")[i])) for i in range(16)), F.lit(0))
     close = apart * (100 + percent) <= (F.col("n_shingles") + F.col("other_n_shingles")) * (100 - percent)
-    rest = (members.where("looks").join(other, "bucket").where("component <> other_component").where(close)
-            .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
-    rest = rest.join(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti").checkpoint()
+    rest = (keyed.join(other, "shingle").where("component < other_component").where(close)
+            .select(F.col("set_code").alias("a"), F.col("other_set_code").alias("b")).distinct())
+    compared = pairs.union(pairs.select("b", "a"))
+    rest = rest.join(compared, ["a", "b"], "left_anti").checkpoint()
     if not rest.isEmpty():
         links = links.union(linked(rest))
     by_id = (links.join(first.select(F.col("set_code").alias("a"), F.col("first_id").alias("x")), "a")

@@ -34,6 +34,17 @@ def test_sources_come_near_their_targets(spark):
     assert mixing_shares(df.limit(0), (3, 1, 2)).count() == 0 and mix_sources(df.limit(0), (1,)).count() == 0
 
 
+def test_every_partition_is_one_shard_with_its_quota(spark):
+    rows = [(i, "ab"[i % 2], "w", "kept", i) for i in range(6000)]
+    df = spark.createDataFrame(rows, "doc_id long, source string, text string, _shard string, _size long")
+    mixed = mix_sources(df, (3, 1), total_share=1.0, shards=9)
+    held = mixed.rdd.mapPartitions(lambda part: [[(r.source, r.doc_id, r["_shard"], r["_size"]) for r in part]]).collect()
+    assert len(held) == 9 and all(x == "kept" and i == size for part in held for _, i, x, size in part)
+    # Shards draw equal numbers of blocks of one or two dozen rows, so they are about equally large.
+    sizes = [len(part) for part in held]
+    assert sum(sizes) == mixed.count() and min(sizes) > 0.7 * 6000 / 9 and max(sizes) < 1.3 * 6000 / 9
+
+
 def test_shares_are_those_of_the_mix(spark):
     rows = [(i, "abc"[i % 3], "w " * (i % 3 * 5)) for i in range(3000)]  # source a has no words, yet takes the first weight
     df = spark.createDataFrame(rows, "doc_id long, source string, text string")

@@ -16,7 +16,7 @@ def _luhn(digits):
 
 def plain_spans(text):
     out = []
-    count = lambda m: len(re.sub("[^0-9]", "", m))
+    count = lambda m: len(re.sub("[^0-9]", "", m))
     for kind, pattern, ok in (
         ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
         ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),

@@ -29,7 +29,7 @@ def covered(units, size):
 def rows():
     r = random.Random(5)
     vocab = ["ab", "é", "longer", "x", "word", "Zz", "seven", "of"]
-    text = lambda n: " ".join(r.choice(vocab) for _ in range(n))
+    text = lambda n: " ".join(r.choice(vocab) for _ in range(n))
     shared, big = text(70), text(900)
     rows = [(i, text(r.randrange(150))) for i in range(40)]
     rows += [(40 + i, f"{text(r.randrange(30))}\t{shared}\n {text(r.randrange(30))}") for i in range(30)]

@@ -39,7 +39,7 @@ def expected(rows, percent=75):
 def test_components_match_brute_force(spark, seed):
     r = random.Random(seed)
     vocab = [f"w{i}" for i in range(400)] + ["É", "Ab"]
-    words = lambda n: [r.choice(vocab) for _ in range(n)]
+    words = lambda n: [r.choice(vocab) for _ in range(n)]
     boiler = words(60)
     texts = []
     for _ in range(40):
@@ -75,3 +75,18 @@ def test_texts_that_share_an_id_keep_their_links(spark):
     rows = [(i + more, text(i, x) + end) for i in range(40) for x, more, end in (("a", 0, ""), ("b", 0, ""), ("a", 1000, " end"), ("b", 2000, " end"))]
     got = join_similar_texts(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()
     assert len(got) == 160 and all(r.component_id == r.doc_id % 1000 for r in got)
+
+
+def test_texts_made_of_common_passages(spark):
+    r = random.Random(8)
+    words = lambda n: [f"v{r.randrange(10**6)}" for _ in range(n)]
+    passages = [words(60) for _ in range(3)]
+    rows = []
+    for i in range(150):  # most of each text is common to many; some texts have a near copy
+        text = [w for p in r.sample(passages, 2) for w in p] + words(r.choice([8, 30, 45]))
+        rows.append((i, " ".join(text)))
+        if i % 5 == 0:
+            text[r.randrange(len(text))] = "changed"
+            rows.append((1000 + i, " ".join(text)))
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    assert sorted(str(tuple(x)) for x in join_similar_texts(df).collect()) == expected(rows)
