@@ -33,17 +33,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Documents are told apart by id and text together. Different texts under one id, or without an id, are so judged each
     by itself, and rows that repeat both id and text count as one document.
     """
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    groups = join_similar_texts(keyed, "_key").select("_key", "component_id").distinct()
+    keyed = docs.select(F.struct("*").alias("row"), "doc_id", "text", F.xxhash64("doc_id", "text").alias("_key"))
+    groups = join_similar_texts(keyed.select("_key", "text"), "_key").select("_key", "component_id").distinct()
     ids = keyed.select("_key", "doc_id").distinct()
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "_key")
     first = groups.join(ids, "_key").groupBy("component_id").agg(F.min_by("_key", order).alias("_key"))
-    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select("row.*")
 
 
 def clean_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without personal data and the words that reveal it; ``n_chars`` counts the new text."""
-    return sanitise(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    """All documents, without personal data and the words that reveal it; ``n_chars``, if there, counts the new text."""
+    cleaned = sanitise(docs)
+    if "n_chars" in docs.columns:
+        cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cleaned.select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
