@@ -47,21 +47,25 @@ _VALID = {
 }
 
 
+def _running(values: Column, combine) -> Column:
+    """``values`` with each one combined with all before it, in as many passes as the length has binary digits."""
+    steps = F.sequence(F.lit(0), F.ceil(F.log2(F.size(values) + 1)).cast("int"))
+
+    def add(done: Column, step: Column) -> Column:
+        back = F.pow(F.lit(2), step).cast("int")
+        return F.transform(done, lambda x, i: F.when(i >= back, combine(x, F.get(done, i - back))).otherwise(x))
+
+    return F.aggregate(steps, values, add)
+
+
 def _matches(text: Column, pattern: Column, kind: Column) -> Column:
     """Spans of all matches: what lies between them tells where they are."""
     found = F.regexp_extract_all(text, pattern, F.lit(0))
     between = F.slice(F.split(text, pattern, -1), 1, F.size(found))
-
-    def add(state: Column, x: Column) -> Column:
-        start = state["at"] + F.length(x["gap"])
-        end = start + F.length(x["value"])
-        span = F.struct(kind.alias("kind"), start.alias("start"), end.alias("end"), x["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).cast(_SPANS).alias("spans"))
-
-    pairs = F.arrays_zip(between.alias("gap"), found.alias("value"))
-    none = F.array().cast(_SPANS)
-    placed = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda s: s["spans"])
-    return F.when(F.size(found) > 0, placed).otherwise(none)
+    ends = _running(F.zip_with(between, found, lambda gap, value: F.length(gap) + F.length(value)), lambda x, y: x + y)
+    spans = F.zip_with(found, ends, lambda value, end: F.struct(
+        kind.alias("kind"), (end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"))).cast(_SPANS)
+    return F.when(F.size(found) > 0, spans).otherwise(F.array().cast(_SPANS))
 
 
 def entity_spans(text: Column) -> Column:
@@ -86,12 +90,15 @@ def revealing_terms(texts: DataFrame, least_texts: int = 3, reach: int = 60, gen
     stands within ``reach`` characters of the entity in at least ``least_texts`` of them. ``disclosure`` is the share of
     the entity's information that the term gives away, at most 1.
     """
-    near = texts.where(F.size("spans") > 0).select("copy", "text", F.explode("spans").alias("s"))
     padded = F.concat(F.lit(" "), F.col("text"), F.lit(" "))
-    from_ = F.greatest(F.col("s.start") - reach, F.lit(0))
-    around = F.concat(padded.substr(from_ + 1, F.col("s.start") - from_ + 1), F.lit("  "), padded.substr(F.col("s.end") + 2, F.lit(reach)))
-    terms = F.array_distinct(F.regexp_extract_all(F.lower(around), F.lit(r"(?<=\P{L})\p{L}{3,}+(?=\P{L})"), F.lit(0)))
-    near = near.select("copy", _entity(F.col("s")).alias("entity"), terms.alias("terms")).distinct()
+
+    def beside(s: Column) -> Column:
+        from_ = F.greatest(s["start"] - reach, F.lit(0))
+        around = F.concat(padded.substr(from_ + 1, s["start"] - from_ + 1), F.lit("  "), padded.substr(s["end"] + 2, F.lit(reach)))
+        terms = F.array_distinct(F.regexp_extract_all(F.lower(around), F.lit(r"(?<=\P{L})\p{L}{3,}+(?=\P{L})"), F.lit(0)))
+        return F.struct(_entity(s).alias("entity"), terms.alias("terms"))
+
+    near = texts.where(F.size("spans") > 0).select("copy", F.inline(F.transform("spans", beside))).distinct()
     entities = near.groupBy("entity").agg(F.countDistinct("copy").alias("n_entity")).where(F.col("n_entity") >= least_texts)
     pairs = (near.join(entities, "entity").select("entity", "n_entity", "copy", F.explode("terms").alias("term")).distinct()
              .groupBy("entity", "term").agg(F.count("*").alias("n_both"), F.first("n_entity").alias("n_entity")).where(F.col("n_both") >= least_texts))
@@ -114,40 +121,40 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     marked wherever they stand in a text that holds the entity, outside its other spans. NULL and empty texts have no
     spans. Rows may repeat, also their ids.
     """
-    docs = docs.drop(*[c for c in docs.columns if c.lower() in ("spans", "_copy")])
+    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() != "spans"]
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    docs = docs.withColumns({"_copy": F.xxhash64(text), "spans": entity_spans(text)})
-    texts = docs.select(F.col("_copy").alias("copy"), text.alias("text"), "spans")
+    docs = docs.select(F.struct(*kept).alias("row"), text.alias("text"))
+    docs = docs.withColumns({"copy": F.xxhash64("text"), "spans": entity_spans(F.col("text"))})
+    texts = docs.select("copy", "text", "spans")
     terms = revealing_terms(texts, least_texts, reach, generalise_at)
     held = texts.where(F.size("spans") > 0).select("copy", F.explode("spans").alias("s")).select("copy", _entity(F.col("s")).alias("entity")).distinct()
     by_text = (held.join(terms, "entity").groupBy("copy", "term").agg(F.max("disclosure").alias("d"))
                .groupBy("copy").agg(F.sort_array(F.collect_list(F.when(F.col("d") < remove_at, F.col("term")))).alias("_general"),
                                     F.sort_array(F.collect_list(F.when(F.col("d") >= remove_at, F.col("term")))).alias("_remove")))
-    out = docs.join(by_text.withColumnRenamed("copy", "_of"), F.col("_copy") == F.col("_of"), "left")
+    out = docs.join(by_text.withColumnRenamed("copy", "_of"), F.col("copy") == F.col("_of"), "left")
 
     def marked(terms: str, kind: str) -> Column:
         pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(terms, "|"), F.lit(r")(?!\p{L})"))
-        free = F.filter(_matches(text, pattern, F.lit(kind)), lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+        free = F.filter(_matches(F.col("text"), pattern, F.lit(kind)), lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
         return F.when(F.size(terms) > 0, free).otherwise(F.array().cast(_SPANS))
 
-    return out.withColumn("spans", F.concat("spans", marked("_general", "general"), marked("_remove", "remove"))).drop("_copy", "_of", "_general", "_remove")
+    return out.select("row.*", F.concat("spans", marked("_general", "general"), marked("_remove", "remove")).alias("spans"))
 
 
 def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **thresholds: float) -> DataFrame:
     """``docs`` with personal data replaced by its kind in brackets, revealing words by ``[WORD]`` or by nothing."""
-    columns = docs.columns
-    aside = {c: f"_own_{c}" for c in columns if c.lower() == "spans"}
-    found = find_personal_data(docs.withColumnsRenamed(aside), id_col, text_col, **thresholds)
-    text = F.col(text_col)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    found = find_personal_data(rows, "id", "text", **thresholds)
+    text = F.col("text")
+    ordered = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    found = found.withColumn("spans", ordered).withColumn("upto", _running(F.transform("spans", lambda s: s["end"]), F.greatest))
 
-    def cut(state: Column, s: Column) -> Column:
-        """Of spans that overlap the first one names the whole."""
+    def cut(s: Column, i: Column) -> Column:
+        """The text before a span, and what stands for it. Of spans that overlap the first one names the whole."""
+        at = F.when(i > 0, F.get("upto", i - 1)).otherwise(0)
         sign = F.when(s["kind"] == "remove", "").when(s["kind"] == "general", "[WORD]").otherwise(F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))
-        parts = F.array(text.substr(state["at"] + 1, s["start"] - state["at"]), sign)
-        parts = F.when(s["start"] >= state["at"], F.concat(state["parts"], parts)).otherwise(state["parts"])
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), parts.cast("array<string>").alias("parts"))
+        return F.when(s["start"] >= at, F.concat(text.substr(at + 1, s["start"] - at), sign)).otherwise("")
 
-    ordered = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    clean = F.aggregate(ordered, start, cut, lambda s: F.concat(F.array_join(s["parts"], ""), text.substr(s["at"] + 1, F.length(text))))
-    return found.withColumn(text_col, F.when(F.size("spans") > 0, clean).otherwise(text)).select(*[F.col(aside.get(c, c)).alias(c) for c in columns])
+    clean = F.concat(F.array_join(F.transform("spans", cut), ""), text.substr(F.element_at("upto", -1) + 1, F.length(text)))
+    found = found.withColumn("text", F.when(F.size("spans") > 0, clean).otherwise(text))
+    return found.select(*[F.col("text").alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in docs.columns])

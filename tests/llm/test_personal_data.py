@@ -57,3 +57,19 @@ def test_copies_do_not_hide_revealing_words(spark):
     rows = [(i, f"note {i % 3} ask Grobnik at the desk: gro@x.org now") for i in range(60)] + [(100 + i, f"note {i} ask at the desk, now or later") for i in range(300)]
     got = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).where("doc_id < 100").collect()
     assert len(got) == 60 and all({(s.kind, s.value) for s in x.spans} == {("email", "gro@x.org"), ("remove", "Grobnik")} for x in got)
+
+
+def test_columns_of_any_name_stay(spark):
+    rows = [(1, "write to ann@example.org or +49 30 1234567 89", "a", "b", "c", 4)]  # made up for the test
+    df = spark.createDataFrame(rows, "doc_id long, text string, _general string, _copy string, copy string, row int")
+    assert find_personal_data(df).select(*df.columns).first() == df.first() and find_personal_data(df).columns == [*df.columns, "spans"]
+    got = sanitise(df)
+    assert got.columns == df.columns and tuple(got.first()) == (1, "write to [EMAIL] or [PHONE]", "a", "b", "c", 4)
+
+
+def test_many_matches_in_one_text(spark):
+    text = " ".join(f"u{i}@x.org" for i in range(20_000))  # made up for the test
+    df = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    spans = find_personal_data(df).first().spans
+    assert len(spans) == 20_000 and all(text[s.start : s.end] == s.value for s in spans)
+    assert sanitise(df).first().text == " ".join(["[EMAIL]"] * 20_000)
