@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -16,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-WORDS_KEPT = 400_000
-TOKENS_AT_ONCE = 1 << 21
+WORDS_KEPT = 200_000
+UNITS_AT_ONCE = 1 << 18  # words or tokens, beyond which only a single text goes
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -74,25 +75,25 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text
         ranks, known = shared.value, {}
         for batch in batches:
             column = batch.column(batch.num_columns - 1)
-            coded = column.flatten().dictionary_encode()
-            found = []
-            for word in coded.dictionary.to_pylist():
-                if (ids := known.get(word)) is None:
-                    ids = known[word] = np.array(merge_word(word.encode(), ranks), np.int32)
-                found.append(ids)
-            if len(known) > WORDS_KEPT:
-                known = {}
-            lengths = np.array([len(f) for f in found], np.int64)
-            values, begins = np.concatenate([np.zeros(0, np.int32), *found]), np.cumsum(lengths) - lengths
-            word = coded.indices.to_numpy()
+            words = column.flatten()
             ends = np.concatenate(([0], np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False))))
             i = 0
             while i < batch.num_rows:
-                j = max(i + 1, int(np.searchsorted(ends, ends[i] + TOKENS_AT_ONCE // 4, "right")) - 1)
-                own = word[ends[i] : ends[j]]
+                j = max(i + 1, int(np.searchsorted(ends, ends[i] + UNITS_AT_ONCE, "right")) - 1)
+                coded = words.slice(ends[i], ends[j] - ends[i]).dictionary_encode()
+                found = []
+                for word in coded.dictionary.to_pylist():
+                    if (ids := known.get(word)) is None:
+                        ids = known[word] = array("i", merge_word(word.encode(), ranks)).tobytes()
+                    found.append(ids)
+                if len(known) > WORDS_KEPT:
+                    known = {}
+                own = coded.indices.to_numpy()
+                lengths = np.array([len(f) // 4 for f in found], np.int64)
                 total = np.concatenate(([0], np.cumsum(lengths[own])))
-                ids = pa.ListArray.from_arrays(pa.array(total[ends[i : j + 1] - ends[i]].astype(np.int32)), pa.array(_gathered(values, begins[own], lengths[own])))
-                yield pa.RecordBatch.from_arrays([*(c.slice(i, j - i) for c in batch.columns[:-1]), ids], names=[*batch.schema.names[:-1], "token_ids"])
+                values = _gathered(np.frombuffer(b"".join(found), np.int32), (np.cumsum(lengths) - lengths)[own], lengths[own])
+                token_ids = pa.ListArray.from_arrays(pa.array(total[ends[i : j + 1] - ends[i]].astype(np.int32)), pa.array(values))
+                yield pa.RecordBatch.from_arrays([*(c.slice(i, j - i) for c in batch.columns[:-1]), token_ids], names=[*batch.schema.names[:-1], "token_ids"])
                 i = j
 
     return docs.mapInArrow(encode, _fields(docs.drop("_words")) + "token_ids array<int>")
@@ -115,16 +116,15 @@ def decode_tokens(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "t
             column = batch.column(place)
             ids = column.flatten().to_numpy(zero_copy_only=False)
             ends = np.concatenate(([0], np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)))).astype(np.int64)
-            out = []
             i = 0
             while i < batch.num_rows:
-                j = max(i + 1, int(np.searchsorted(ends, ends[i] + TOKENS_AT_ONCE, "right")) - 1)
+                j = max(i + 1, int(np.searchsorted(ends, ends[i] + UNITS_AT_ONCE, "right")) - 1)
                 own = ids[ends[i] : ends[j]]
                 size = lengths[own]
                 text = _gathered(data, begins[own], size)
                 at = np.concatenate(([0], np.cumsum(size)))[ends[i : j + 1] - ends[i]].astype(np.int32)
-                out.append(pa.Array.from_buffers(pa.binary(), j - i, [None, pa.py_buffer(at), pa.py_buffer(text)]))
+                decoded = pa.Array.from_buffers(pa.binary(), j - i, [None, pa.py_buffer(at), pa.py_buffer(text)])
+                yield pa.RecordBatch.from_arrays([*(c.slice(i, j - i) for c in batch.columns), decoded], names=[*batch.schema.names, "decoded"])
                 i = j
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.concat_arrays(out) if out else pa.array([], pa.binary())], names=[*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(decode, _fields(encoded) + "decoded binary")
