@@ -6,6 +6,7 @@ They run with the deployment profile below. Library users who need other paramet
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +25,12 @@ from caseflow.plans import qc as QC
 from caseflow.plans import rollups as RU
 from caseflow.plans import status as SS
 from caseflow.plans import turnaround as TA
+from caseflow.plans import history as HI
 from caseflow.plans import reconcile as RC
 from caseflow.plans import refresh_history as RH
 from caseflow.plans import risk as RK
 from caseflow.plans import validation as V
+from caseflow.plans.forecast import study_arrival_forecast as _forecast
 from caseflow.plans.cohort import monthly_cohort_studies, multi_tenant_cohort_studies
 from caseflow.sinks.refresh import read_report, refresh_reports
 from caseflow.sinks.quarantine import quarantine, quarantine_bad_rows, read_bad_rows
@@ -315,6 +318,26 @@ def status_dwell_times(spark: SparkSession, root: str) -> DataFrame:
     return SS.status_dwell_times(t["study_statuses"], t["studies"])
 
 
+def study_timeline(spark: SparkSession, root: str) -> DataFrame:
+    return HI.study_timeline(_tables(spark, root))
+
+
+def patient_prior_studies(spark: SparkSession, root: str) -> DataFrame:
+    return HI.patient_prior_studies(_tables(spark, root), DEPLOYMENT.tenant)
+
+
+def reader_monthly_workload(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return HI.reader_monthly_workload(t["reports"], t["studies"], t["ancillaries"])
+
+
+FORECAST_START = dt.date(2026, 12, 18)
+
+
+def study_arrival_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return _forecast(_tables(spark, root)["studies"], FORECAST_START)
+
+
 def stale_report_periods(spark: SparkSession, root: str) -> DataFrame:
     return RH.stale_report_periods(refresh_log_history(spark, root))
 
