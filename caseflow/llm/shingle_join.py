@@ -26,7 +26,8 @@ from caseflow.llm.components import connected_components
 from caseflow.llm.text_arrays import LOWER_CODES, find_words, grouped, mixed, packed, text_chunks, unpacked, windows, word_hashes
 from caseflow.session import ensure_checkpoint_dir
 
-HELD_KEYS = 1 << 20
+HELD_KEYS = 1 << 19
+BYTES_AT_ONCE = 1 << 19
 HELD_SETS = 1 << 15
 MEMBERS_A_TASK = 512
 SHINGLES_A_PART = 1 << 21
@@ -36,7 +37,7 @@ _COUNT_SECTIONS = 16
 
 def distinct_shingles(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """Number of the first text, then text and hash of each distinct shingle (sorted by both), then counts by text."""
-    for first, data, begins in text_chunks(column):
+    for first, data, begins in text_chunks(column, BYTES_AT_ONCE):
         starts, ends, before = find_words(data, begins)
         codes = word_hashes(data, starts, ends, LOWER_CODES)
         words = np.diff(before)
