@@ -1,10 +1,9 @@
-"""Removes byte strings that already stand earlier in the corpus, by sorting sampled suffixes and inducing the rest.
+"""Removes byte strings that already stand earlier in the corpus, found through sampled positions.
 
-Sorting the suffix at every byte would carry many times the corpus through disk. Here only the suffixes at local minima
-are carried: of the ``size // 2`` byte grams that begin within a window, the one with the smallest hash. Equal windows
-have the same minimum at the same place, so a window can only repeat if the suffix at its minimum does. Spark's
-external sort brings repeated sampled suffixes together with the bytes around them, and the windows that belong to a
-sample are decided from those bytes.
+Carrying a hash for every byte would send many times the corpus through disk. Instead each window is represented by the
+one of its ``size // 2`` byte grams with the smallest hash. Equal windows choose the same gram at the same place, so a
+window can only repeat if its gram does. A sketch first drops grams that stand only once; the others are grouped by hash,
+with the bytes around them, and from those bytes the windows are compared.
 """
 
 from __future__ import annotations
