@@ -43,7 +43,7 @@ def _scan(q: np.ndarray, rotated_q: np.ndarray, x: np.ndarray, blocks: list[np.n
     """Rows of the k nearest vectors of a list, and their exact distances."""
     dims = len(q)
     first = np.arange(min(4 * k, len(x)))  # these set the first bound
-    exact = lambda rows: np.sqrt(((x[rows].astype(float) - q) ** 2).sum(1))
+    exact = lambda rows: np.sqrt(((x[rows].astype(float) - q) ** 2).sum(1))
     far = exact(first)
     far[skip[first]] = np.inf
     bound = np.partition(far, k - 1)[k - 1] if len(far) >= k else np.inf
