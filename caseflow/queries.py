@@ -39,6 +39,7 @@ from caseflow.sinks.snapshots import FAILED, SnapshotStore, new_run_id
 from caseflow.sources.local_time import land_local_tables
 from caseflow.sources.schemas import CHILD_KEYS
 from caseflow.streaming import jobs as SJ
+from caseflow.streaming.extracts import state_of_extract
 from caseflow.session import ensure_checkpoint_dir, work_root
 from caseflow.sources.tables import Tables
 from caseflow.sources.warehouse import SourceSpec, extract_tables
@@ -461,8 +462,9 @@ def _state_dir(spark: SparkSession, job: str, root: str) -> str:
     return f"{work_root(spark)}/streams/{job}/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()}"
 
 
-def _stream_dirs(spark: SparkSession, job: str, root: str) -> tuple[str, str]:
-    base = _state_dir(spark, job, root)
+def _stream_dirs(spark: SparkSession, job: str, root: str, streamed: tuple[str, ...], lookups: tuple[str, ...] = ()) -> tuple[str, str]:
+    """Table and checkpoint of a job; new ones if input files that it has read were replaced."""
+    base = state_of_extract(spark, _state_dir(spark, job, root), [_table_glob(root, n) for n in streamed], [_table_glob(root, n) for n in lookups])
     return base + "/table", base + "/checkpoint"
 
 
@@ -472,44 +474,44 @@ def _table_glob(root: str, name: str) -> str:
 
 
 def streaming_status_milestones(spark: SparkSession, root: str) -> DataFrame:
-    table, ckpt = _stream_dirs(spark, "status_milestones", root)
+    table, ckpt = _stream_dirs(spark, "status_milestones", root, ("study_statuses",))
     return SJ.run_status_milestones(spark, _table_glob(root, "study_statuses"), table, ckpt).read()
 
 
 def streaming_latest_report_upsert(spark: SparkSession, root: str) -> DataFrame:
-    table, ckpt = _stream_dirs(spark, "latest_report", root)
+    table, ckpt = _stream_dirs(spark, "latest_report", root, ("reports",))
     return SJ.run_latest_report(spark, _table_glob(root, "reports"), table, ckpt).read()
 
 
 def streaming_skip_reason_latest(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    table, ckpt = _stream_dirs(spark, "skip_reason", root)
+    table, ckpt = _stream_dirs(spark, "skip_reason", root, ("ai_study_logs",), ("ai_skip_reasons",))
     return SJ.run_skip_reason_latest(spark, _table_glob(root, "ai_study_logs"), t["ai_skip_reasons"], table, ckpt).read()
 
 
 def streaming_qc_rejection_rollup(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    table, ckpt = _stream_dirs(spark, "qc_rollup", root)
+    table, ckpt = _stream_dirs(spark, "qc_rollup", root, ("report_qcs",), ("reports", "ancillaries"))
     return SJ.run_qc_rejection_rollup(
         spark, _table_glob(root, "report_qcs"), t["reports"], t["ancillaries"], table, ckpt
     ).read()
 
 
 def streaming_open_studies(spark: SparkSession, root: str) -> DataFrame:
-    table, ckpt = _stream_dirs(spark, "open_studies", root)
+    table, ckpt = _stream_dirs(spark, "open_studies", root, ("studies", "study_statuses"))
     return SJ.run_open_studies(
         spark, _table_glob(root, "studies"), _table_glob(root, "study_statuses"), table, ckpt
     ).read()
 
 
 def streaming_hourly_assignments(spark: SparkSession, root: str) -> DataFrame:
-    table, ckpt = _stream_dirs(spark, "hourly_assignments", root)
+    table, ckpt = _stream_dirs(spark, "hourly_assignments", root, ("study_statuses",))
     return SJ.hourly_assignments_view(SJ.run_hourly_assignments(spark, _table_glob(root, "study_statuses"), table, ckpt))
 
 
 def streaming_tat_breach_alerts(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    table, ckpt = _stream_dirs(spark, "tat_breach_alerts", root)
+    table, ckpt = _stream_dirs(spark, "tat_breach_alerts", root, ("tat_metrics",), ("studies",))
     path = SJ.run_tat_breach_alerts(spark, _table_glob(root, "tat_metrics"), t["studies"], table, ckpt)
     return spark.read.schema(SJ.ALERT_SCHEMA).parquet(path)
 
@@ -541,6 +543,6 @@ def incremental_case_detail_refresh(spark: SparkSession, root: str) -> DataFrame
     """One incremental run of the case detail snapshot over the tables at ``root``: what changed since the last one."""
     from caseflow.streaming.incremental import refresh_case_detail
 
-    state = _state_dir(spark, "case_detail", root)
     sources = {n: _table_glob(root, n) for n in INCREMENTAL_INPUTS}
+    state = state_of_extract(spark, _state_dir(spark, "case_detail", root), list(sources.values()))
     return refresh_case_detail(spark, sources, DEPLOYMENT, state)

@@ -20,7 +20,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from caseflow.config import ReportConfig
 from caseflow.operators.keys import materialize
@@ -29,6 +28,7 @@ from caseflow.plans.reports import case_detail, report_order
 from caseflow.sinks.snapshots import SnapshotStore
 from caseflow.sources.schemas import SCHEMAS
 from caseflow.sources.tables import Tables
+from caseflow.streaming.extracts import read_or_empty
 from caseflow.streaming.jobs import stream_table
 
 # The key of each input that says which parent its new rows touch.
@@ -66,15 +66,6 @@ def _record_touched(spark: SparkSession, sources: dict, root: str, max_files: in
         q.awaitTermination()
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def touched_studies(pending: DataFrame, tables: Tables) -> DataFrame:
     """Study ids behind the pending touched keys."""
     direct = pending.where(F.col("stream").isin("studies", "study_statuses", "tat_metrics", "reports")).select(
@@ -101,8 +92,8 @@ def refresh_case_detail(
     """One incremental run; returns the snapshot rows a reader now sees."""
     root = root.rstrip("/")
     _record_touched(spark, sources, root, max_files)
-    touched = _read_or_empty(spark, f"{root}/touched", TOUCHED_SCHEMA)
-    merged = _read_or_empty(spark, f"{root}/merged", MERGED_SCHEMA)
+    touched = read_or_empty(spark, f"{root}/touched", TOUCHED_SCHEMA)
+    merged = read_or_empty(spark, f"{root}/merged", MERGED_SCHEMA)
     pending = touched.join(merged, ["stream", "batch_id"], "left_anti")
 
     frames = {n: spark.read.schema(SCHEMAS[n]).parquet(p) for n, p in sources.items()}
