@@ -16,13 +16,14 @@ from caseflow.session import ensure_checkpoint_dir
 
 SIZES = (4, 5, 6)
 BITS = 21
+BYTES_AT_ONCE = 1 << 19
+STRONG = 15.1  # chi-squared that one n-gram in 10,000 exceeds by chance
 _SECTIONS = 32
-_FEATURES = 4096
 
 
 def _held(column: pa.Array, wanted: np.ndarray | None = None) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Number of the first text and of texts, then text and feature of each distinct n-gram (of the wanted ones, if given)."""
-    for first, data, begins in text_chunks(column):
+    for first, data, begins in text_chunks(column, BYTES_AT_ONCE):
         codes, before = characters(data, begins)
         found = []
         for size in SIZES:
@@ -95,18 +96,18 @@ def _counts(sample: DataFrame) -> np.ndarray:
 
 
 def _fit(doc: np.ndarray, feature: np.ndarray, ratio: np.ndarray, toxic: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
-    """Logistic regression by accelerated gradient steps; entry (doc, feature) holds the feature's ratio."""
+    """Logistic regression by accelerated gradient steps; text ``doc[i]`` holds ``feature[i]``, whose value is its ratio."""
     n, k = len(toxic), len(ratio)
-    doc, feature = np.concatenate((doc, np.arange(n))), np.concatenate((feature, np.full(n, k)))
-    x = np.append(ratio, 1.0)[feature]
-    # A bound of each coordinate's curvature lets rare features take long steps.
-    shrink = np.append(np.full(k, penalty), 0.0)
-    step = 1 / (np.bincount(feature, np.abs(x) * np.bincount(doc, np.abs(x), n)[doc], k + 1) / 4 + shrink + 1e-9)
+    # A bound of each coordinate's curvature lets rare features take long steps; the intercept is the last coordinate.
+    width = np.bincount(doc, np.abs(ratio)[feature], n) + 1
+    step = 1 / (np.append(np.abs(ratio) * np.bincount(feature, width[doc], k), width.sum()) / 4 + np.append(np.full(k, penalty), 0) + 1e-9)
     w = last = np.zeros(k + 1)
     for t in range(250):
         ahead = w + t / (t + 3) * (w - last)
-        error = 1 / (1 + np.exp(-np.clip(np.bincount(doc, x * ahead[feature], n), -500, 500))) - toxic
-        last, w = w, ahead - step * (np.bincount(feature, x * error[doc], k + 1) + shrink * ahead)
+        odds = np.bincount(doc, (ratio * ahead[:k])[feature], n) + ahead[k]
+        error = 1 / (1 + np.exp(-np.clip(odds, -500, 500))) - toxic
+        slope = np.append(ratio * np.bincount(feature, error[doc], k) + penalty * ahead[:k], error.sum())
+        last, w = w, ahead - step * slope
     return w[:k] * ratio, w[k]
 
 
@@ -114,6 +115,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
                    most_rows: int = 20_000, penalty: float = 1.0) -> ToxicityModel:
     """Learns from the texts of ``docs`` that ``labels(id, label)`` marks 0 or 1, from at most ``most_rows`` of them.
 
+    Features are all n-grams that stand in three texts or more and are clearly more common in one class than in the other.
     If more rows are labelled, those with the smallest hash of their id are used. Rows with a NULL id or label, and
     labels of missing texts, are left out. With no label 1 or no label 0 every text gets the share of label 1.
     """
@@ -131,8 +133,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     strength = np.where(clean + toxic > 2, (toxic - share) ** 2 / np.maximum(share * (1 - n1 / (n0 + n1)), 0.1), 0)
     ratio = np.log(((toxic + 1.0) / (n1 + 2)) / ((clean + 1.0) / (n0 + 2)))
     strength[np.abs(ratio) < 1] = 0  # about as common in either
-    chosen = np.sort(np.argsort(-strength, kind="stable")[:_FEATURES])
-    chosen = chosen[strength[chosen] > 8]
+    chosen = np.flatnonzero(strength > STRONG)
     ratio = ratio[chosen]
     number = np.full(1 << BITS, -1, np.int32)
     number[chosen] = np.arange(len(chosen))
