@@ -4,6 +4,7 @@ The signs of a rotated vector are its code. Together with one stored factor a co
 inner product with any other vector, and a bound of its error. Pairs are compared where they lie on the same side of
 all hyperplanes in one of several random groups; the estimate leaves out those that cannot reach the threshold, and the
 rest is computed exactly. No two groups share a hyperplane, so what one group misses the next finds as surely as any pair.
+Equal vectors are compared as one, which stands for as many as there are.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from caseflow.llm.components import connected_components
 from caseflow.llm.vectors import matrix, rotation, usable_vectors
+from caseflow.session import ensure_checkpoint_dir
 
 ROWS_A_BLOCK = 1024
 PAIRS_AT_ONCE = 1 << 17
@@ -48,11 +50,13 @@ def link_similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col:
     ``threshold``. ``recall`` is the share of pairs at just the threshold that are expected to be found; closer pairs are
     found more surely. ``component_id`` is the smallest id reachable by links, the own one included, and ``kept`` says
     that it is the own one. Vectors that are NULL, zero, of another length, or hold NULL or non-finite components link
-    with nothing. Ids are taken to be unique; rows without an id link with nothing and have no component.
+    with nothing. Ids are taken to be unique, but rows may repeat as a whole; rows without an id link with nothing and have
+    no component.
     """
-    spark = vectors.sparkSession
+    ensure_checkpoint_dir(vectors.sparkSession)
     every = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(group_col).alias("g"), F.col(vector_col).cast("array<float>").alias("v"))
     rows = usable_vectors(every.where("id is not null and g is not null"), "v")
+    rows = rows.groupBy("g", "v").agg(F.min("id").alias("id"), F.count_distinct("id").alias("copies")).select("id", "g", "v", "copies").checkpoint()
     head = rows.select(F.size("v").alias("n")).first()
     dims = head.n if head else 1
     largest = rows.groupBy("g").count().agg(F.max("count")).first()[0] or 1
@@ -67,22 +71,22 @@ def link_similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col:
             if batch.num_rows:
                 sides = (matrix(batch.column(2)) @ planes > 0).reshape(batch.num_rows, tables, width)
                 codes = (sides << np.arange(width)).sum(2).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(codes.tolist(), pa.list_(pa.int32()))], names=["id", "g", "v", "codes"])
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(codes.tolist(), pa.list_(pa.int32()))], names=["id", "g", "v", "copies", "codes"])
 
     kind = rows.schema["g"].dataType.simpleString()
-    coded_rows = rows.mapInArrow(coded, f"id long, g {kind}, v array<float>, codes array<int>")
-    dealt = coded_rows.select("id", "g", "v", "codes", F.posexplode("codes").alias("t", "code"))
+    coded_rows = rows.mapInArrow(coded, f"id long, g {kind}, v array<float>, copies long, codes array<int>")
+    dealt = coded_rows.select("id", "g", "v", "copies", "codes", F.posexplode("codes").alias("t", "code"))
     # A bucket with many rows is cut into blocks, and every two blocks meet in a task of their own.
     blocks = dealt.groupBy("g", "t", "code").agg(F.ceil(F.count("*") / ROWS_A_BLOCK).cast("int").alias("n")).where("n > 1")
     own = F.pmod(F.xxhash64("id"), "n").cast("int")
     dealt = dealt.join(blocks, ["g", "t", "code"], "left").withColumn("n", F.coalesce("n", F.lit(1))).withColumn("own", own)
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n") - 1))).select(
         F.xxhash64("g", "t", "code", F.least("own", "other"), F.greatest("own", "other")).alias("bucket"),
-        F.when(F.col("own") == F.col("other"), -1).when(F.col("own") < F.col("other"), 0).otherwise(1).alias("half"), "t", "id", "v", "codes")
+        F.when(F.col("own") == F.col("other"), -1).when(F.col("own") < F.col("other"), 0).otherwise(1).alias("half"), "t", "id", "v", "copies", "codes")
 
     def linked(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         """Number of partners, and one link, of each row of whole buckets."""
-        bucket, half, t, ids = (rows[c].to_numpy() for c in ("bucket", "half", "t", "id"))
+        bucket, half, t, ids, copies = (rows[c].to_numpy() for c in ("bucket", "half", "t", "id", "copies"))
         x, codes = matrix(rows["v"].combine_chunks()), matrix(rows["codes"].combine_chunks())
         begins = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1])))
         sizes = np.diff(np.append(begins, len(bucket)))
@@ -104,7 +108,8 @@ def link_similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col:
             a, b = a[fine], b[fine]
             fine = np.einsum("ij,ij->i", exact[a], exact[b]) >= threshold
             a, b = a[fine], b[fine]
-            count += np.bincount(a, minlength=len(ids)) + np.bincount(b, minlength=len(ids))
+            np.add.at(count, a, copies[b])
+            np.add.at(count, b, copies[a])
             while len(a):  # joins the trees of both ends
                 ra, rb = root[a], root[b]
                 while ((up := root[ra]) != ra).any():
@@ -136,7 +141,12 @@ def link_similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col:
     found = (dealt.repartition("bucket").sortWithinPartitions("bucket", "half").mapInArrow(compare, "id long, n long, root long").checkpoint())
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("id").agg(F.sum("n").alias("n_links"))
-    out = every.select("id").join(links, "id", "left").join(groups, F.col("id") == F.col("node"), "left")
-    component = F.coalesce("component", "id")
-    return out.select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
+    repeated = rows.where("copies > 1").select(F.col("g").alias("_g"), F.col("v").alias("_v"), F.col("id").alias("first"), "copies")
+    out = every.join(repeated, (F.col("g") == F.col("_g")) & (F.col("v") == F.col("_v")), "left")
+    first = F.when(F.col("id").isNotNull(), F.coalesce("first", "id"))
+    out = out.select("id", first.alias("first"), F.when(F.col("id").isNotNull(), F.col("copies") - 1).alias("equal"))
+    out = out.join(links.withColumnRenamed("id", "first"), "first", "left").join(groups, F.col("first") == F.col("node"), "left")
+    component = F.coalesce("component", "first")
+    n_links = F.coalesce("n_links", F.lit(0)) + F.coalesce("equal", F.lit(0))
+    return out.select(F.col("id").alias(id_col), n_links.cast("long").alias("n_links"), component.alias("component_id"),
                       F.coalesce(component == F.col("id"), F.lit(False)).alias("kept"))

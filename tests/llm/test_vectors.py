@@ -79,3 +79,17 @@ def test_links_match_brute_force(spark, rows):
     assert [tuple(got[i]) for i in (9001, 9004, 9006)] == [(i, 0, i, True) for i in (9001, 9004, 9006)]
     assert tuple(got[None]) == (None, 0, None, False)
     assert link_similar_vectors(df.limit(0)).count() == 0
+
+
+def test_equal_vectors_link_with_each_other(spark):
+    r = np.random.default_rng(6)
+    x = r.normal(size=(4, 16)).astype(np.float32)
+    rows = [(i, x[0].tolist(), 1) for i in range(10, 5010)] + [(10, x[0].tolist(), 1)]  # a row repeated as a whole
+    rows += [(3, (x[0] * 1.01 + 0.001).tolist(), 1), (4, x[0].tolist(), 2), (5, x[1].tolist(), 1), (None, x[0].tolist(), 1)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int").repartition(3)
+    got = link_similar_vectors(df).collect()
+    assert len(got) == len(rows)
+    by_id = {g.vec_id: tuple(g)[1:] for g in got}
+    assert by_id.pop(None) == (0, None, False) and by_id.pop(3) == (5000, 3, True)
+    assert by_id.pop(4) == (0, 4, True) and by_id.pop(5) == (0, 5, True)
+    assert set(by_id.values()) == {(5000, 3, False)}
