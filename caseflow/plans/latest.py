@@ -87,12 +87,17 @@ def author_automation_label(studies: DataFrame, latest_reports: DataFrame, autom
     )
 
 
-def latest_skip_reason(logs: DataFrame, reasons: DataFrame) -> DataFrame:
-    """Latest logged skip reason per study (ties: greater id) and its lookup row; an unknown id loses both."""
+def latest_reason_per_study(logs: DataFrame) -> DataFrame:
+    """Id of the latest logged skip reason per study (ties: greater id)."""
     rf = F.col("reason_fk")
-    latest = logs.groupBy(F.col("study_fk").alias("study_id")).agg(
+    return logs.groupBy(F.col("study_fk").alias("study_id")).agg(
         latest_value(rf, [F.col("created_at"), rf]).alias("latest_reason_fk")
     )
+
+
+def latest_skip_reason(logs: DataFrame, reasons: DataFrame) -> DataFrame:
+    """Latest logged skip reason per study and its lookup row; an unknown id loses both."""
+    latest = latest_reason_per_study(logs)
     r = reasons.select(F.col("id").alias("reason_id"), "reason")
     return latest.join(r, latest["latest_reason_fk"] == r["reason_id"], "left").select(
         "study_id", "latest_reason_fk", "reason_id", "reason"

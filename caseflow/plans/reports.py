@@ -10,6 +10,7 @@ repeated row there is meant to repeat the study. The final sort is a range-parti
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,7 +97,7 @@ def _type_default(dtype: T.DataType) -> Column:
     return L.ntz_literal(EPOCH) if isinstance(dtype, T.TimestampNTZType) else F.lit(0).cast(dtype)
 
 
-def case_detail(cohort: Cohort) -> DataFrame:
+def case_detail(cohort: Cohort, ordered: bool = True) -> DataFrame:
     """Every cohort study, once per turnaround row, with eligibility, reporter, TAT, breach and classification."""
     cfg = cohort.cfg
     reporter = _milestones(cohort).select("study_id", "latest_reporter_fk")
@@ -113,10 +114,11 @@ def case_detail(cohort: Cohort) -> DataFrame:
             "study_link": L.study_link(F.col("study_id"), cfg.link_prefix),
         }
     ).withColumns(_activation_columns(F.col("activated_at")))
-    return report_order(df.select(*cohort.tags, *CASE_DETAIL_COLUMNS))
+    df = df.select(*cohort.tags, *CASE_DETAIL_COLUMNS)
+    return report_order(df) if ordered else df
 
 
-def qc_rejections(cohort: Cohort) -> DataFrame:
+def qc_rejections(cohort: Cohort, ordered: bool = True) -> DataFrame:
     """Every cohort study, rejected or not, with milestones, rejection history and the latest report's author."""
     cfg = cohort.cfg
     fill = cfg.fill
@@ -152,10 +154,11 @@ def qc_rejections(cohort: Cohort) -> DataFrame:
             "last_reported_at": F.col("completed_at"),
         }
     )
-    return report_order(df.select(*cohort.tags, *QC_REJECTION_COLUMNS))
+    df = df.select(*cohort.tags, *QC_REJECTION_COLUMNS)
+    return report_order(df) if ordered else df
 
 
-def pending_cases(cohort: Cohort) -> DataFrame:
+def pending_cases(cohort: Cohort, ordered: bool = True) -> DataFrame:
     """Cohort studies with no merged, deleted or completed status, ever."""
     cfg = cohort.cfg
     summary = _milestones(cohort).select(
@@ -165,10 +168,11 @@ def pending_cases(cohort: Cohort) -> DataFrame:
     df = open_.withColumns(
         {"status": F.lit("PENDING"), "study_link": L.study_link(F.col("study_id"), cfg.link_prefix)}
     ).withColumns(_activation_columns(F.col("activated_at")))
-    return report_order(df.select(*cohort.tags, *PENDING_COLUMNS))
+    df = df.select(*cohort.tags, *PENDING_COLUMNS)
+    return report_order(df) if ordered else df
 
 
-def automation_inout(cohort: Cohort) -> DataFrame:
+def automation_inout(cohort: Cohort, ordered: bool = True) -> DataFrame:
     """Loosely eligible cohort studies: did an automation account write the latest report, and the latest skip
     reason. Eligibility is a per-study label, so it filters the cohort before any log is joined."""
     cfg = cohort.cfg
@@ -197,7 +201,8 @@ def automation_inout(cohort: Cohort) -> DataFrame:
             F.lit("True"),
         ).otherwise(F.lit("False")),
     )
-    return report_order(df.select(*cohort.tags, *AUTOMATION_INOUT_COLUMNS))
+    df = df.select(*cohort.tags, *AUTOMATION_INOUT_COLUMNS)
+    return report_order(df) if ordered else df
 
 
 REPORTS = {
@@ -206,3 +211,6 @@ REPORTS = {
     "pending_cases": pending_cases,
     "automation_inout": automation_inout,
 }
+
+# For tables, which have no row order: a sort would run the joins below it once more to find its ranges.
+UNORDERED_REPORTS = {name: partial(build, ordered=False) for name, build in REPORTS.items()}

@@ -7,6 +7,7 @@ the fitted model is a few hundred coefficients.
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.config import ReportConfig
+from caseflow.operators.keys import materialize
 from caseflow.plans.studies import with_study_attributes
 from caseflow.plans.turnaround import tat_sla_breach
 
@@ -47,20 +49,14 @@ def tat_breach_risk(metrics: DataFrame, studies: DataFrame, cfg: ReportConfig) -
     """Fit on labelled studies whose id is not a multiple of 5, score every study."""
     feats = study_features(studies, cfg)
     labels = breach_labels(metrics, studies, cfg).withColumnRenamed("study_id", "_sid")
-    train = feats.join(labels, feats["study_id"] == labels["_sid"], "inner").where(~is_holdout(F.col("study_id")))
+    train = materialize(feats.join(labels, feats["study_id"] == labels["_sid"], "inner").where(~is_holdout(F.col("study_id"))))
     indexed = [f"{c}_i" for c in CATEGORICAL]
     encoded = [f"{c}_v" for c in CATEGORICAL]
-    stages = [StringIndexer(inputCol=c, outputCol=i, handleInvalid="keep") for c, i in zip(CATEGORICAL, indexed)]
-    stages.append(OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"))
-    stages.append(VectorAssembler(inputCols=[*encoded, "procedures"], outputCol="features"))
-    fitted, data = [], train
-    for stage in stages:
-        model = stage.fit(data) if hasattr(stage, "fit") else stage
-        fitted.append(model)
-        data = model.transform(data)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50).fit(data)
-    scored = feats
-    for model in fitted:
-        scored = model.transform(scored)
-    scored = lr.transform(scored)
+    model = Pipeline(stages=[
+        StringIndexer(inputCols=list(CATEGORICAL), outputCols=indexed, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
+        VectorAssembler(inputCols=[*encoded, "procedures"], outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
+    ]).fit(train)
+    scored = model.transform(feats)
     return scored.select("study_id", vector_to_array("probability")[1].alias("breach_probability"))

@@ -15,9 +15,10 @@ from caseflow.plans.latest import author_automation_label, latest_report_per_stu
 from caseflow.plans.status import minutes_between
 
 
-def study_modality(studies: DataFrame) -> DataFrame:
-    return with_rules_columns(studies.select("id", "modalities", "rules")).select(
-        F.col("id").alias("_sid"), "modality"
+def study_modality(studies: DataFrame, *more: str) -> DataFrame:
+    """Each study's id as ``_sid``, its display modality, and ``more`` of its columns."""
+    return with_rules_columns(studies.select("id", "modalities", "rules", *more)).select(
+        F.col("id").alias("_sid"), "modality", *more
     )
 
 
@@ -88,13 +89,12 @@ def unmeasured_completions(studies: DataFrame, statuses: DataFrame, metrics: Dat
     """
     log = status_milestones(statuses.where(F.col("status").isin(C.ASSIGNED, C.COMPLETED))).where("last_completed_at is not null")
     measured = metrics.groupBy(F.col("study_id").alias("_mid")).agg(F.count("tat_min").alias("_values"))
-    s = studies.select(F.col("id"), F.col("client_fk").alias("client_id"))
-    m = study_modality(studies)
+    s = study_modality(studies, "client_fk")
     found = log.join(measured, log["study_id"] == measured["_mid"], "left").where(F.coalesce("_values", F.lit(0)) == 0)
-    df = found.join(s, found["study_id"] == s["id"]).join(m, found["study_id"] == m["_sid"])
+    df = found.join(s, found["study_id"] == s["_sid"])
     df = df.withColumn("log_minutes", minutes_between(F.col("first_assigned_at"), F.col("last_completed_at")))
     return df.select(
-        "study_id", "client_id", "modality", F.col("_values").isNotNull().alias("has_metrics_row"), "first_assigned_at",
+        "study_id", F.col("client_fk").alias("client_id"), "modality", F.col("_values").isNotNull().alias("has_metrics_row"), "first_assigned_at",
         "last_completed_at", "log_minutes", L.sla_breach(F.col("modality"), F.col("log_minutes"), rules).alias("likely_breach"),
     )
 

@@ -14,33 +14,27 @@ from caseflow.sources.tables import Tables
 def profile_table(name: str, df: DataFrame) -> DataFrame:
     """One row per column: rows, NULLs, distinct non-NULL values and the table's exact repeat rows.
 
-    All column counts come from one aggregation over the table; the repeat count needs the distinct
-    complete rows, one more aggregation grouped on every column. Both end in one row, joined on the table
-    name.
+    The table is read once: complete rows are grouped first, and all counts are taken from those groups.
     """
     fields = SCHEMAS[name].fields
-    aggs = [F.count(F.lit(1)).alias("rows")]
+    n = F.col("_n")
+    aggs = [F.coalesce(F.sum(n), F.lit(0)).alias("rows"), F.count(n).alias("distinct_rows")]
     for i, f in enumerate(fields):
-        aggs.append(F.count(F.col(f.name)).alias(f"n{i}"))
+        aggs.append(F.coalesce(F.sum(F.when(F.col(f.name).isNull(), n)), F.lit(0)).alias(f"n{i}"))
         aggs.append(F.count_distinct(F.col(f.name)).alias(f"d{i}"))
-    per_column = df.agg(*aggs).withColumn("_t", F.lit(name))
-    distinct_rows = (
-        df.groupBy(*[f.name for f in fields]).count().agg(F.count(F.lit(1)).alias("distinct_rows"))
-        .withColumn("_t2", F.lit(name))
-    )
-    joined = per_column.join(distinct_rows, per_column["_t"] == distinct_rows["_t2"], "inner")
+    counts = df.groupBy(*[f.name for f in fields]).agg(F.count(F.lit(1)).alias("_n")).agg(*aggs)
     entries = F.array(
         *[
             F.struct(
                 F.lit(f.name).alias("column_name"),
                 F.lit(ddl_type(f.dataType)).alias("data_type"),
-                (F.col("rows") - F.col(f"n{i}")).alias("nulls"),
+                F.col(f"n{i}").alias("nulls"),
                 F.col(f"d{i}").alias("distinct_values"),
             )
             for i, f in enumerate(fields)
         ]
     )
-    return joined.select(
+    return counts.select(
         F.lit(name).alias("table_name"), "rows", (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
         F.inline(entries),
     ).select("table_name", "column_name", "data_type", "rows", "nulls", "distinct_values", "repeated_rows")

@@ -79,18 +79,18 @@ def _published(spark: SparkSession, report: DataFrame, target: str) -> DataFrame
 
 
 def case_detail_report(spark: SparkSession, root: str) -> DataFrame:
-    return _published(spark, R.case_detail(_cohort(spark, root)), "case_detail")
+    return _published(spark, R.case_detail(_cohort(spark, root), ordered=False), "case_detail")
 
 
 def case_detail_report_first_match_sla(spark: SparkSession, root: str) -> DataFrame:
     from dataclasses import replace
 
-    report = R.case_detail(_cohort(spark, root, replace(DEPLOYMENT, sla_mode="first_match")))
+    report = R.case_detail(_cohort(spark, root, replace(DEPLOYMENT, sla_mode="first_match")), ordered=False)
     return _published(spark, report, "case_detail_first_match")
 
 
 def qc_rejection_report(spark: SparkSession, root: str) -> DataFrame:
-    return _published(spark, R.qc_rejections(_cohort(spark, root)), "qc_rejections")
+    return _published(spark, R.qc_rejections(_cohort(spark, root), ordered=False), "qc_rejections")
 
 
 def qc_rejection_report_type_defaults(spark: SparkSession, root: str) -> DataFrame:
@@ -100,11 +100,11 @@ def qc_rejection_report_type_defaults(spark: SparkSession, root: str) -> DataFra
 
 
 def pending_cases_report(spark: SparkSession, root: str) -> DataFrame:
-    return _published(spark, R.pending_cases(_cohort(spark, root)), "pending_cases")
+    return _published(spark, R.pending_cases(_cohort(spark, root), ordered=False), "pending_cases")
 
 
 def automation_inout_report(spark: SparkSession, root: str) -> DataFrame:
-    return _published(spark, R.automation_inout(_cohort(spark, root)), "automation_inout")
+    return _published(spark, R.automation_inout(_cohort(spark, root), ordered=False), "automation_inout")
 
 
 # Building blocks -----------------------------------------------------------------------------------------
@@ -209,34 +209,34 @@ def approx_distinct_patients_by_branch(spark: SparkSession, root: str) -> DataFr
 
 
 def daily_volume_tat_summary(spark: SparkSession, root: str) -> DataFrame:
-    return RU.daily_volume_tat_summary(R.case_detail(_cohort(spark, root)))
+    return RU.daily_volume_tat_summary(R.case_detail(_cohort(spark, root), ordered=False))
 
 
 def hourly_activation_volume(spark: SparkSession, root: str) -> DataFrame:
-    return RU.hourly_activation_volume(R.case_detail(_cohort(spark, root)))
+    return RU.hourly_activation_volume(R.case_detail(_cohort(spark, root), ordered=False))
 
 
 def breach_rate_by_modality_shift(spark: SparkSession, root: str) -> DataFrame:
-    return RU.breach_rate_by_modality_shift(R.case_detail(_cohort(spark, root)))
+    return RU.breach_rate_by_modality_shift(R.case_detail(_cohort(spark, root), ordered=False))
 
 
 def automation_coverage_by_organ(spark: SparkSession, root: str) -> DataFrame:
-    return RU.automation_coverage_by_organ(R.automation_inout(_cohort(spark, root)))
+    return RU.automation_coverage_by_organ(R.automation_inout(_cohort(spark, root), ordered=False))
 
 
 def automation_skip_reason_counts(spark: SparkSession, root: str) -> DataFrame:
-    return RU.automation_skip_reason_counts(R.automation_inout(_cohort(spark, root)))
+    return RU.automation_skip_reason_counts(R.automation_inout(_cohort(spark, root), ordered=False))
 
 
 def pending_backlog_by_client(spark: SparkSession, root: str) -> DataFrame:
-    return RU.pending_backlog_by_client(R.pending_cases(_cohort(spark, root)))
+    return RU.pending_backlog_by_client(R.pending_cases(_cohort(spark, root), ordered=False))
 
 
 def pending_age_buckets(spark: SparkSession, root: str) -> DataFrame:
     """Ages at the end of the reported day, or now while that day still runs."""
     cohort = _cohort(spark, root)
     day_end = month_bounds(cohort.as_of)[1]
-    return RU.pending_age_buckets(R.pending_cases(cohort), min(day_end, DEPLOYMENT.local_time()))
+    return RU.pending_age_buckets(R.pending_cases(cohort, ordered=False), min(day_end, DEPLOYMENT.local_time()))
 
 
 def qc_rejection_daily_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -415,7 +415,7 @@ def report_sheet_export(spark: SparkSession, root: str) -> DataFrame:
 def report_snapshot_publish(spark: SparkSession, root: str) -> DataFrame:
     """Publish the case detail report and return what a reader of its target sees afterwards."""
     store = SnapshotStore(spark, work_root(spark) + "/reports")
-    report = R.case_detail(_cohort(spark, root))
+    report = R.case_detail(_cohort(spark, root), ordered=False)
     outcome = store.publish(report, "case_detail", on_empty=DEPLOYMENT.on_empty)
     if outcome.status == FAILED:
         raise RuntimeError(f"case_detail was not published: {outcome.error}")
@@ -430,7 +430,7 @@ def multi_tenant_case_detail(spark: SparkSession, root: str) -> DataFrame:
     as_of = resolve_as_of(tables, DEPLOYMENT)
     studies = multi_tenant_cohort_studies(tables, DEPLOYMENT, tenants, as_of)
     cohort = Cohort.build(tables, DEPLOYMENT, as_of, studies=studies, tags=("tenant",))
-    rows = materialize(R.case_detail(cohort), partition_by=("tenant",))
+    rows = materialize(R.case_detail(cohort, ordered=False), partition_by=("tenant",))
     for tenant in tenants:
         _published(spark, rows.where(F.col("tenant") == tenant), f"case_detail_of_{tenant}")
     return rows
@@ -442,7 +442,7 @@ def monthly_case_detail_backfill(spark: SparkSession, root: str) -> DataFrame:
     tables = _tables(spark, root)
     cohort = Cohort.build(tables, DEPLOYMENT, None, studies=monthly_cohort_studies(tables, DEPLOYMENT),
                           tags=("report_month",))
-    df = R.case_detail(cohort)
+    df = R.case_detail(cohort, ordered=False)
     store = SnapshotStore(spark, work_root(spark) + "/reports")
     outcome = store.publish(df, "case_detail_monthly", partition_by=("report_month",))
     if outcome.status == FAILED:

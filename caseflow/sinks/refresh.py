@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from caseflow.config import ReportConfig
 from caseflow.plans.cohort import Cohort, resolve_as_of
-from caseflow.plans.reports import REPORTS, report_order
+from caseflow.plans.reports import UNORDERED_REPORTS, report_order
 from caseflow.sinks.snapshots import FAILED, PublishOutcome, SnapshotStore, new_run_id
 from caseflow.sources.tables import Tables
 
@@ -54,7 +54,7 @@ def refresh_reports(
     """
     refreshed_at = (now or cfg.local_time()).replace(microsecond=0)
     run_id = new_run_id(refreshed_at)
-    reports = reports or REPORTS
+    reports = reports or UNORDERED_REPORTS
     outcomes: list[PublishOutcome] = []
     cohort = None
     try:

@@ -110,7 +110,7 @@ def refresh_case_detail(
         ids = ids.union(month.join(seen, month["id"] == seen["_seen"], "left_anti").select("id")).distinct()
     ids = materialize(ids)
     touched_cohort = month.join(ids, month["id"] == ids["study_id"], "left_semi")
-    fresh = case_detail(Cohort.build(tables, cfg, as_of, studies=touched_cohort))
+    fresh = case_detail(Cohort.build(tables, cfg, as_of, studies=touched_cohort), ordered=False)
 
     if previous is None:
         result = fresh

@@ -10,15 +10,15 @@ appended, when a batch is replayed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow import config as C
 from caseflow.functions import labels as L
-from caseflow.operators.logs import latest_value
-from caseflow.plans.turnaround import study_modality
+from caseflow.functions.rules import with_rules_columns
+from caseflow.operators.logs import status_milestones
+from caseflow.plans.latest import latest_reason_per_study, latest_report_per_study
+from caseflow.plans.qc import qc_rejection_rollup
 from caseflow.sources.schemas import SCHEMAS
 from caseflow.streaming.keyed_table import KeyedTable
 
@@ -64,23 +64,9 @@ def _upsert_into(table: KeyedTable):
 MILESTONE_COLUMNS = ("study_id", "first_event_at", "first_assigned_at", "last_completed_at", "events")
 
 
-def status_milestones_stream(statuses: DataFrame) -> DataFrame:
-    status, ts = F.col("status"), F.col("created_at")
-    return (
-        statuses.where(F.col("study_fk").isNotNull())
-        .groupBy(F.col("study_fk").alias("study_id"))
-        .agg(
-            F.min(ts).alias("first_event_at"),
-            F.min(F.when(status == F.lit(C.ASSIGNED), ts)).alias("first_assigned_at"),
-            F.max(F.when(status == F.lit(C.COMPLETED), ts)).alias("last_completed_at"),
-            F.count(F.lit(1)).alias("events"),
-        )
-    )
-
-
 def run_status_milestones(spark, source: str, table_path: str, checkpoint: str, **kw) -> KeyedTable:
     table = KeyedTable(spark, table_path, ["study_id"], MILESTONE_COLUMNS)
-    _run(status_milestones_stream(stream_table(spark, source, "study_statuses", kw.get("max_files"))), checkpoint,
+    _run(status_milestones(stream_table(spark, source, "study_statuses", kw.get("max_files"))), checkpoint,
          _upsert_into(table), available_now=kw.get("available_now", True))
     return table
 
@@ -90,19 +76,9 @@ def run_status_milestones(spark, source: str, table_path: str, checkpoint: str,
 LATEST_REPORT_COLUMNS = ("study_id", "latest_report_id", "latest_report_time", "latest_rad_fk", "report_versions")
 
 
-def latest_report_stream(reports: DataFrame) -> DataFrame:
-    ts, rid, rad = F.col("created_at"), F.col("id"), F.col("rad_fk")
-    return reports.groupBy(F.col("study_fk").alias("study_id")).agg(
-        latest_value(rid, [ts, rid]).alias("latest_report_id"),
-        F.max(ts).alias("latest_report_time"),
-        latest_value(rad, [ts, rid]).alias("latest_rad_fk"),
-        F.count(F.lit(1)).alias("report_versions"),
-    )
-
-
 def run_latest_report(spark, source: str, table_path: str, checkpoint: str, **kw) -> KeyedTable:
     table = KeyedTable(spark, table_path, ["study_id"], LATEST_REPORT_COLUMNS)
-    _run(latest_report_stream(stream_table(spark, source, "reports", kw.get("max_files"))), checkpoint,
+    _run(latest_report_per_study(stream_table(spark, source, "reports", kw.get("max_files"))), checkpoint,
          _upsert_into(table), available_now=kw.get("available_now", True))
     return table
 
@@ -116,17 +92,13 @@ def run_skip_reason_latest(spark, source: str, reasons: DataFrame, table_path: s
     """Latest skip reason per study; the reason text is looked up per changed study in each batch."""
     table = KeyedTable(spark, table_path, ["study_id"], SKIP_REASON_COLUMNS)
     logs = stream_table(spark, source, "ai_study_logs", kw.get("max_files"))
-    rf = F.col("reason_fk")
-    latest = logs.groupBy(F.col("study_fk").alias("study_id")).agg(
-        latest_value(rf, [F.col("created_at"), rf]).alias("latest_reason_fk")
-    )
     r = reasons.select(F.col("id").alias("reason_id"), "reason")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         joined = batch.join(r, batch["latest_reason_fk"] == r["reason_id"], "left")
         table.upsert(joined, batch_id)
 
-    _run(latest, checkpoint, on_batch, available_now=kw.get("available_now", True))
+    _run(latest_reason_per_study(logs), checkpoint, on_batch, available_now=kw.get("available_now", True))
     return table
 
 
@@ -144,26 +116,7 @@ def run_qc_rejection_rollup(
     """QC rows joined to the (complete) report and people tables as they stream in, rolled up per study."""
     table = KeyedTable(spark, table_path, ["study_id"], QC_ROLLUP_COLUMNS)
     qcs = stream_table(spark, source, "report_qcs", kw.get("max_files"))
-    r = reports.select(F.col("id").alias("_rid"), "study_fk", "rad_fk")
-    people = ancillaries.select(
-        F.col("id").alias("_pid"), L.full_name(F.col("first_name"), F.col("last_name")).alias("author_name")
-    )
-    rows = qcs.join(r, qcs["report_fk"] == r["_rid"], "inner")
-    rows = rows.join(people, rows["rad_fk"] == people["_pid"], "left")
-    status, ts = F.col("status"), F.col("created_at")
-    rejected = status.isin(list(C.REJECTION_STATUSES))
-    rollup = rows.groupBy(F.col("study_fk").alias("study_id")).agg(
-        F.count_if(rejected).alias("rejected_reports"),
-        F.count_if(status == F.lit(C.EQC_REJECTED)).alias("eqc_rejected_times"),
-        F.max(F.when(rejected, ts)).alias("rejection_time"),
-        latest_value(F.col("author_name"), [ts, F.col("author_name")], where=rejected).alias("rejected_rad_name"),
-        F.max("name").alias("qc_name"),
-    )
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch.withColumn("eqc_rejected", F.col("eqc_rejected_times") > 0), batch_id)
-
-    _run(rollup, checkpoint, on_batch, available_now=kw.get("available_now", True))
+    _run(qc_rejection_rollup(qcs, reports, ancillaries), checkpoint, _upsert_into(table), available_now=kw.get("available_now", True))
     return table
 
 
@@ -246,10 +199,11 @@ def run_tat_breach_alerts(spark, source: str, studies: DataFrame, alerts_path: s
     """Append one alert per arriving breaching metrics row to a Parquet alert table. The file sink commits
     each batch exactly once through its metadata log, so a restart neither loses nor repeats alerts."""
     metrics = stream_table(spark, source, "tat_metrics", kw.get("max_files"))
-    m = study_modality(studies)
+    known = studies.select(F.col("id").alias("_sid"), "modalities", "rules")
+    # Rules are read after the join, so each batch parses those of its own studies only.
+    of_batch = with_rules_columns(metrics.join(known, metrics["study_id"] == known["_sid"], "left"))
     alerts = (
-        metrics.join(m, metrics["study_id"] == m["_sid"], "left")
-        .select(
+        of_batch.select(
             "study_id", "modality", F.col("tat_min").alias("tat_minutes"),
             L.sla_breach(F.col("modality"), F.col("tat_min")).alias("tat_breach"),
         )
