@@ -5,7 +5,7 @@ import pytest
 
 from caseflow.plans.cohort import Cohort
 from caseflow.plans.cohort import cohort_studies
-from caseflow.plans.reports import REPORTS
+from caseflow.plans.reports import REPORTS, UNORDERED_REPORTS
 from caseflow import queries as Q
 
 import scenario as S
@@ -29,6 +29,12 @@ def test_report_plans_stay_in_the_jvm(cohort, name):
         assert bad not in text
 
 
+@pytest.mark.parametrize("name", sorted(REPORTS))
+def test_only_rows_for_readers_are_sorted(cohort, name):
+    assert "rangepartitioning" in plan_text(REPORTS[name](cohort))
+    assert "rangepartitioning" not in plan_text(UNORDERED_REPORTS[name](cohort))
+
+
 def test_month_window_reaches_the_scan(spark, data_dir):
     tables = Q._tables(spark, str(data_dir / "sf0.01"))
     text = plan_text(cohort_studies(tables, Q.DEPLOYMENT, S.CONFIG.as_of.replace(year=2026, month=12)))
