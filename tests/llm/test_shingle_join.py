@@ -5,8 +5,9 @@ import re
 
 import pytest
 
+from caseflow.llm import shingle_join
 from caseflow.llm.components import connected_components
-from caseflow.llm.shingle_join import join_similar_texts
+from caseflow.llm.shingle_join import join_similar_texts, rows_perhaps_in
 
 
 def shingles(text, size=5):
@@ -90,3 +91,30 @@ def test_texts_made_of_common_passages(spark):
             rows.append((1000 + i, " ".join(text)))
     df = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
     assert sorted(str(tuple(x)) for x in join_similar_texts(df).collect()) == expected(rows)
+
+
+def test_only_near_sets_are_compared(spark, monkeypatch):
+    """Texts that share a long passage meet as candidates; those that differ in far more shingles than allowed go no further."""
+    r = random.Random(5)
+    shared = " ".join(f"s{i}" for i in range(60))
+    rows = [(i, shared + " " + " ".join(f"w{r.randrange(10**6)}" for _ in range(60))) for i in range(30)]
+    rows.append((30, rows[0][1] + " end"))
+    compared = []
+    verified = shingle_join._verified
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(shingle_join, "_verified", counted)
+    got = join_similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(str(tuple(x)) for x in got) == expected(rows)
+    assert sum(compared) == 1
+
+
+def test_rows_perhaps_in_keeps_all_wanted(spark):
+    rows = spark.range(20_000).selectExpr("id", "id % 3 as other")
+    wanted = rows.where("id % 50 = 0")
+    kept = rows_perhaps_in(rows, wanted, ["id", "other"])
+    assert kept.join(wanted, ["id", "other"]).count() == 400 and kept.count() < 2_500 and kept.columns == rows.columns
+    assert rows_perhaps_in(rows, wanted.limit(0), ["id", "other"]).isEmpty()
