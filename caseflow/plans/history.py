@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from caseflow.functions import labels as L
 from caseflow.functions.rules import with_rules_columns
-from caseflow.operators.keys import restrict
+from caseflow.operators.keys import gathered_by, restrict
 from caseflow.plans.cohort import tenant_studies
 from caseflow.plans.latest import author_names, latest_report_per_study
 from caseflow.plans.turnaround import study_modality
@@ -19,7 +19,8 @@ from caseflow.sources.tables import Tables
 def study_timeline(tables: Tables) -> DataFrame:
     """Every event of every study, numbered in order of time, from six logs.
 
-    Rows that agree in all columns are one event. Reviews and AI responses reach their study through their report.
+    Rows that agree in all columns are one event. Reviews and AI responses reach their study through their report; these
+    logs grow with the history, so they are never sent whole to every executor.
     """
     reports = tables["reports"].select(F.col("id").alias("of_report"), F.col("study_fk").alias("of_study"))
     none = {"event": F.lit(None).cast("string"), "report_id": F.lit(None).cast("long"), "user_id": F.lit(None).cast("long"), "person": F.lit(None).cast("string")}
@@ -28,22 +29,24 @@ def study_timeline(tables: Tables) -> DataFrame:
         return df.select(F.col(study).alias("study_id"), F.col("created_at").alias("event_at"), F.lit(source).alias("source"),
                          *[known.get(c, empty).alias(c) for c, empty in none.items()])
 
-    def of_report(name: str) -> DataFrame:
-        return tables[name].join(reports, F.col("report_fk") == F.col("of_report"))
+    def of_report(name: str, *columns: str | Column) -> DataFrame:
+        return tables[name].select("report_fk", "created_at", *columns).join(reports.hint("merge"), F.col("report_fk") == F.col("of_report"))
 
     reasons = tables["ai_skip_reasons"].select(F.col("id").alias("reason_id"), "reason")
     log = reduce(DataFrame.unionByName, [
         events(tables["studies"], "studies", "id"),
         events(tables["study_statuses"], "study_statuses", "study_fk", event=F.col("status"), user_id=F.col("by_user_fk")),
         events(tables["reports"], "reports", "study_fk", report_id=F.col("id"), user_id=F.col("rad_fk")),
-        events(of_report("report_qcs"), "report_qcs", "of_study", event=F.col("status"), report_id=F.col("report_fk"), person=F.col("name")),
-        events(of_report("ai_model_responses"), "ai_model_responses", "of_study", event=L.classification(F.col("findings")), report_id=F.col("report_fk")),
+        events(of_report("report_qcs", "status", "name"), "report_qcs", "of_study", event=F.col("status"), report_id=F.col("report_fk"), person=F.col("name")),
+        events(of_report("ai_model_responses", L.classification(F.col("findings")).alias("class")), "ai_model_responses", "of_study", event=F.col("class"), report_id=F.col("report_fk")),
         events(tables["ai_study_logs"].join(reasons, F.col("reason_fk") == F.col("reason_id"), "left"), "ai_study_logs", "study_fk", event=F.col("reason")),
     ]).where("study_id is not null")
+    rows = sum(tables[t].count() for t in ("studies", "study_statuses", "reports", "report_qcs", "ai_model_responses", "ai_study_logs"))
     people = author_names(tables["ancillaries"])
     columns = ("event_at", "source", "event", "report_id", "user_id", "person")
     log = (log.join(people, F.col("user_id") == F.col("person_id"), "left").withColumn("person", F.coalesce("person", "author_name"))
-           .select("study_id", *columns).distinct())
+           .select("study_id", *columns))
+    log = gathered_by(log, "study_id", rows).distinct()
     order = Window.partitionBy("study_id").orderBy(*[F.asc_nulls_last(c) for c in columns])
     return log.select("study_id", F.row_number().over(order).cast("long").alias("event_no"), *columns)
 
