@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from caseflow import config as C
 from caseflow.functions.rules import with_rules_columns
+from caseflow.operators.keys import gathered_by
 from caseflow.operators.logs import open_parents, status_milestones
 
 
@@ -87,9 +88,10 @@ def status_dwell_times(statuses: DataFrame, studies: DataFrame) -> DataFrame:
     """Per modality and status: how many events there were, and how long they lasted until the study's next event.
 
     Repeated log rows count once. A study's last event has no end. Times are summed per study and status before
-    modalities are joined, which needs no further shuffle of the log.
+    modalities are joined, so the log is shuffled once.
     """
-    events = statuses.where(F.col("study_fk").isNotNull()).select("study_fk", "status", "created_at").distinct()
+    events = statuses.where(F.col("study_fk").isNotNull()).select("study_fk", "status", "created_at")
+    events = gathered_by(events, "study_fk", statuses.count()).distinct()
     following = F.lead("created_at").over(Window.partitionBy("study_fk").orderBy("created_at", "status"))
     lasted = events.withColumn("lasted", F.timestamp_diff("MICROSECOND", F.col("created_at"), following))
     per_study = lasted.groupBy("study_fk", "status").agg(

@@ -5,6 +5,7 @@ import pytest
 import scenario as S
 from caseflow.operators import keys
 from caseflow.plans.history import study_timeline
+from caseflow.plans.status import status_dwell_times
 
 SETTING = "spark.sql.shuffle.partitions"
 
@@ -32,3 +33,10 @@ def seen_by(monkeypatch, spark, module, name):
 
 def test_timeline_broadcasts_no_log(spark):
     assert not [line for line in plan(study_timeline(S.tables(spark))).splitlines() if "BroadcastHashJoin [report_fk" in line]
+
+
+def test_dwell_times_shuffle_the_log_once_by_size(spark, one_row_a_task):
+    t = S.tables(spark)
+    n = t["study_statuses"].count()
+    text = plan(status_dwell_times(t["study_statuses"], t["studies"]))
+    assert n > 4 and f", {n}), REPARTITION_BY_NUM" in text and text.count("hashpartitioning(study_fk") == 1
