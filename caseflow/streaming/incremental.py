@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caseflow.config import ReportConfig
-from caseflow.operators.keys import materialize
+from caseflow.operators.keys import materialize, partitions_for
 from caseflow.plans.cohort import Cohort, cohort_studies, resolve_as_of
 from caseflow.plans.reports import case_detail, report_order
 from caseflow.sinks.snapshots import SnapshotStore
@@ -90,7 +90,13 @@ def refresh_case_detail(
     max_files: int | None = None,
 ) -> DataFrame:
     """One incremental run; returns the snapshot rows a reader now sees."""
-    root = root.rstrip("/")
+    rows = max(spark.read.schema(SCHEMAS[n]).parquet(p).count() for n, p in sources.items())
+    with partitions_for(spark, rows):
+        _refresh(spark, sources, cfg, root.rstrip("/"), max_files)
+    return report_order(SnapshotStore(spark, root.rstrip("/")).current(TARGET))
+
+
+def _refresh(spark: SparkSession, sources: dict, cfg: ReportConfig, root: str, max_files: int | None) -> None:
     _record_touched(spark, sources, root, max_files)
     touched = read_or_empty(spark, f"{root}/touched", TOUCHED_SCHEMA)
     merged = read_or_empty(spark, f"{root}/merged", MERGED_SCHEMA)
@@ -123,4 +129,3 @@ def refresh_case_detail(
     if outcome.status == "failed":
         raise RuntimeError(outcome.error)
     pending.select("stream", "batch_id").distinct().write.mode("append").parquet(f"{root}/merged")
-    return report_order(store.current(TARGET))

@@ -6,6 +6,7 @@ import scenario as S
 from caseflow.operators import keys
 from caseflow.plans.history import study_timeline
 from caseflow.plans.status import status_dwell_times
+from caseflow.streaming import incremental
 
 SETTING = "spark.sql.shuffle.partitions"
 
@@ -40,3 +41,13 @@ def test_dwell_times_shuffle_the_log_once_by_size(spark, one_row_a_task):
     n = t["study_statuses"].count()
     text = plan(status_dwell_times(t["study_statuses"], t["studies"]))
     assert n > 4 and f", {n}), REPARTITION_BY_NUM" in text and text.count("hashpartitioning(study_fk") == 1
+
+
+def test_incremental_refresh(spark, scratch, monkeypatch, one_row_a_task):
+    t, before, sources = S.tables(spark), spark.conf.get(SETTING), {}
+    for name in incremental.TOUCH_KEYS:
+        sources[name] = f"{scratch}/{name}"
+        t[name].write.parquet(sources[name])
+    seen = seen_by(monkeypatch, spark, incremental, "_record_touched")
+    incremental.refresh_case_detail(spark, sources, S.CONFIG, f"{scratch}/state")
+    assert seen == [t["study_statuses"].count()] and spark.conf.get(SETTING) == before
