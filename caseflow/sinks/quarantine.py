@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseflow.operators.keys import partitions_for
 from caseflow.plans.turnaround import tat_metric_consistency
 from caseflow.plans.validation import orphan_rows
 from caseflow.sinks.snapshots import new_run_id
@@ -47,7 +48,9 @@ def quarantine_bad_rows(tables: Tables, root: str, run_id: str | None = None) ->
     Each run writes a partition of its own, so runs neither replace nor disturb each other.
     """
     run_id = run_id or new_run_id()
-    bad_rows(tables).write.mode("errorifexists").parquet(f"{root.rstrip('/')}/quarantine/bad_rows/run_id={run_id}")
+    rows = max(tables[name].count() for child, _, parent, _ in CHILD_KEYS for name in (child, parent))
+    with partitions_for(tables.spark, rows):
+        bad_rows(tables).write.mode("errorifexists").parquet(f"{root.rstrip('/')}/quarantine/bad_rows/run_id={run_id}")
     return run_id
 
 

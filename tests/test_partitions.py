@@ -6,6 +6,7 @@ import scenario as S
 from caseflow.operators import keys
 from caseflow.plans.history import study_timeline
 from caseflow.plans.status import status_dwell_times
+from caseflow.sinks import quarantine
 from caseflow.streaming import incremental
 
 SETTING = "spark.sql.shuffle.partitions"
@@ -43,6 +44,13 @@ def test_dwell_times_shuffle_the_log_once_by_size(spark, one_row_a_task):
     assert n > 4 and f", {n}), REPARTITION_BY_NUM" in text and text.count("hashpartitioning(study_fk") == 1
 
 
+def test_quarantine(spark, scratch, monkeypatch, one_row_a_task):
+    t, before = S.tables(spark), spark.conf.get(SETTING)
+    seen = seen_by(monkeypatch, spark, quarantine, "bad_rows")
+    quarantine.quarantine_bad_rows(t, scratch)
+    assert seen == [t["study_statuses"].count()] and spark.conf.get(SETTING) == before
+
+
 def test_incremental_refresh(spark, scratch, monkeypatch, one_row_a_task):
     t, before, sources = S.tables(spark), spark.conf.get(SETTING), {}
     for name in incremental.TOUCH_KEYS:
