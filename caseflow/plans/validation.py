@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseflow.operators.keys import materialize, partitions_for
 from caseflow.sources.schemas import CHILD_KEYS, SCHEMAS, ddl_type
 from caseflow.sources.tables import Tables
 
@@ -41,7 +42,10 @@ def profile_table(name: str, df: DataFrame) -> DataFrame:
 
 
 def source_table_profile(tables: Tables) -> DataFrame:
-    return reduce(DataFrame.unionByName, [profile_table(n, tables[n]) for n in SCHEMAS])
+    """Profiles of all tables. Each row is grouped once for every column, so partitions follow the number of values."""
+    values = max(tables[n].count() * len(SCHEMAS[n]) for n in SCHEMAS)
+    with partitions_for(tables.spark, values):
+        return materialize(reduce(DataFrame.unionByName, [profile_table(n, tables[n]) for n in SCHEMAS]))
 
 
 def orphan_rows(tables: Tables, child: str, key: str, parent: str, parent_key: str) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 
 import scenario as S
 from caseflow.operators import keys
+from caseflow.plans import validation
 from caseflow.plans.history import study_timeline
 from caseflow.plans.status import status_dwell_times
 from caseflow.sinks import quarantine
@@ -44,6 +45,13 @@ def test_dwell_times_shuffle_the_log_once_by_size(spark, one_row_a_task):
     assert n > 4 and f", {n}), REPARTITION_BY_NUM" in text and text.count("hashpartitioning(study_fk") == 1
 
 
+def test_profile(spark, monkeypatch, one_row_a_task):
+    t, before = S.tables(spark), spark.conf.get(SETTING)
+    seen = seen_by(monkeypatch, spark, validation, "materialize")
+    validation.source_table_profile(t)
+    assert seen == [max(df.count() * len(df.columns) for df in t.values())] and spark.conf.get(SETTING) == before
+
+
 def test_quarantine(spark, scratch, monkeypatch, one_row_a_task):
     t, before = S.tables(spark), spark.conf.get(SETTING)
     seen = seen_by(monkeypatch, spark, quarantine, "bad_rows")
