@@ -23,6 +23,10 @@ from caseflow.sources.schemas import SCHEMAS
 from caseflow.streaming.keyed_table import KeyedTable
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",  # a batch stores its changes, not new files of the state
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",  # counting costs another lookup for every changed key
+}
 
 
 def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -34,11 +38,14 @@ def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigge
 
 
 def _use_rocksdb(spark: SparkSession) -> None:
-    """Keep large per-key state off the JVM heap, unless the session chose a provider already."""
+    """Keep large per-key state off the JVM heap and its batches cheap, as far as the session has not chosen otherwise."""
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(key, STATE_STORE)
+    for key, value in STATE_CONF.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def _run(query_df: DataFrame, checkpoint: str, on_batch, output_mode: str = "update", available_now: bool = True):

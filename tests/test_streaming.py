@@ -2,6 +2,7 @@
 equals its batch query over the whole input."""
 
 import os
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -66,6 +67,13 @@ def test_status_milestones_stream(spark, scratch, odd):
     same(table.read(), status_milestones(Tables(spark, odd)["study_statuses"]))
 
 
+def test_batches_store_only_their_changes(spark, scratch):
+    spark.range(9).selectExpr("id study_fk", "'ASSIGNED' status", "timestamp_ntz'2026-01-01' created_at").write.parquet(f"{scratch}/log")
+    table = SJ.run_status_milestones(spark, f"{scratch}/log", f"{scratch}/table", f"{scratch}/checkpoint")
+    assert table.read().count() == 9
+    assert list(Path(f"{scratch}/checkpoint/state").rglob("*.changelog"))
+
+
 def test_latest_report_stream(spark, scratch, odd):
     table = _two_runs(spark, scratch, odd, "reports",
                       lambda src, out, ck: SJ.run_latest_report(spark, src, out, ck, max_files=1))
