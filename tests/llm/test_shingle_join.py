@@ -118,3 +118,24 @@ def test_rows_perhaps_in_keeps_all_wanted(spark):
     kept = rows_perhaps_in(rows, wanted, ["id", "other"])
     assert kept.join(wanted, ["id", "other"]).count() == 400 and kept.count() < 2_500 and kept.columns == rows.columns
     assert rows_perhaps_in(rows, wanted.limit(0), ["id", "other"]).isEmpty()
+
+
+def test_few_unwanted_rows_remain(spark):
+    rows = spark.range(100_000)
+    assert rows_perhaps_in(rows, rows.where("id < 3000"), ["id"]).count() < 3000 + 3000
+
+
+def test_each_text_is_shuffled_once(spark):
+    texts = spark.createDataFrame([(1, 10, "one"), (1, 10, "one"), (2, 20, "two"), (3, 20, "two")], "id long, text_code long, text string")
+    sets = spark.createDataFrame([(7, 1, 10), (8, 2, 20), (8, 3, 20)], "set_code long, id long, text_code long")
+    rows = spark.createDataFrame([(5, 7), (6, 7), (5, 8)], "a long, b long")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = shingle_join._with_text(rows, "b", sets, texts)
+        plan = found._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+        assert sorted(map(tuple, found.collect())) == [(5, 7, "one"), (5, 8, "two"), (6, 7, "one")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert len(shuffled) > 1 and sum("text#" in columns or "first#" in columns for columns in shuffled) == 1
