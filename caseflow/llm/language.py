@@ -15,11 +15,12 @@ from caseflow.llm.text_arrays import text_chunks
 
 SIZES = (1, 2, 3)
 BITS = 12
+BYTES_AT_ONCE = 1 << 20
 
 
 def _vectors(column: pa.Array) -> Iterator[np.ndarray]:
     """Damped counts of each text's n-grams, one row a text."""
-    for _, data, begins in text_chunks(column):
+    for _, data, begins in text_chunks(column, BYTES_AT_ONCE):
         codes, before = characters(data, begins)
         features = [ngrams(codes, size, BITS) for size in SIZES]
         for a in range(0, len(before) - 1, 512):

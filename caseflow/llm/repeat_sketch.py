@@ -39,11 +39,14 @@ class RepeatSketch:
 
         def rows(cells: list[np.ndarray]) -> pa.RecordBatch:
             """At most two of each cell: how many are in each block of 65,536, and the steps between their low 16 bits."""
-            c = np.sort(np.concatenate(cells))
+            c = np.concatenate(cells)
+            cells.clear()
+            c.sort()
             keep = np.ones(len(c), bool)
             keep[2:] = c[2:] != c[:-2]
             c = c[keep]
-            counts = np.bincount(c >> 16, minlength=sections * blocks).astype(np.uint32).reshape(sections, blocks)
+            firsts_at = np.searchsorted(c, np.arange(sections * blocks, dtype=np.uint32) << np.uint32(16))
+            counts = np.diff(firsts_at, append=len(c)).astype(np.uint32).reshape(sections, blocks)
             ends = np.concatenate(([0], np.cumsum(counts.sum(1, dtype=np.int64))))
             steps = np.diff(c.astype(np.uint16), prepend=np.uint16(0))
             low, high = steps.astype(np.uint8), (steps >> 8).astype(np.uint8)
@@ -59,7 +62,7 @@ class RepeatSketch:
                     for cells in cells_of(hashes):
                         held.append(cells.astype(np.uint32))
                         n += len(cells)
-                    if n > 1 << 23:
+                    if n > 1 << 22:
                         yield rows(held)
                         held, n = [], 0
             if n:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from caseflow.llm.repeat_sketch import RepeatSketch
 from caseflow.llm.repeats import Pieces, repeated_runs, runs_of, with_runs
-from caseflow.llm.text_arrays import BYTE_CODES, CHUNK_BYTES, text_chunks, windows
+from caseflow.llm.text_arrays import BYTE_CODES, CHUNK_BYTES, gathered, row_runs, text_chunks, windows
 
 _PLACE_BITS = 22
 
@@ -74,8 +74,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
                 keep = np.flatnonzero(sketch.may_repeat(hashes))
                 start, length = start[keep], count[keep] + size - 1
                 doc = np.searchsorted(begins, start, "right") - 1
-                at = np.repeat(start - (np.cumsum(length) - length), length) + np.arange(length.sum())
-                yield Pieces(hashes[keep], first + doc, start - begins[doc], length, data[at])
+                yield Pieces(hashes[keep], first + doc, start - begins[doc], length, gathered(data, start, length))
 
     def expand(pieces: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         hashes, piece, start = [], [], []
@@ -93,7 +92,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
         return tuple(np.concatenate(x) if x else np.zeros(0, np.int64) for x in (hashes, piece, start))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in row_runs(batches):
             total, removed, spans, kept = [], [], [], []
             for text, runs in zip(batch.column("text"), batch.column("runs").to_pylist(), strict=True):
                 data = text.as_buffer().to_pybytes() if text.is_valid else b""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from caseflow.llm.repeat_sketch import RepeatSketch
 from caseflow.llm.repeats import Pieces, repeated_runs, runs_of, with_runs
-from caseflow.llm.text_arrays import find_words, text_chunks, windows, word_hashes
+from caseflow.llm.text_arrays import find_words, row_runs, text_chunks, windows, word_hashes
 
 _NONE = np.zeros(0, np.uint8)
 
@@ -54,7 +54,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         return pieces.key, np.arange(len(pieces.key)), pieces.start
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in row_runs(batches):
             total, removed, kept = [], [], []
             for text, runs in zip(batch.column("text"), batch.column("runs").to_pylist(), strict=True):
                 words = text.as_buffer().to_pybytes().split() if text.is_valid else []

@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.llm.text_arrays import packed, seen_earlier, unpacked
+from caseflow.llm.text_arrays import gathered, packed, seen_earlier, unpacked
 
 HELD_WINDOWS = 1 << 22
+SETTLED_AT_ONCE = 1 << 21  # pieces and their bytes
 _SHIPPED = "part int, known int, held binary"
 
 
@@ -38,8 +39,7 @@ class Pieces:
     def take(self, which: np.ndarray) -> Pieces:
         n = self.length[which]
         begins = np.cumsum(self.length) - self.length
-        at = np.repeat(begins[which] - (np.cumsum(n) - n), n) + np.arange(n.sum())
-        return Pieces(self.key[which], self.doc[which], self.start[which], n, self.data[at])
+        return Pieces(self.key[which], self.doc[which], self.start[which], n, gathered(self.data, begins[which], n))
 
 
 Expand = Callable[[Pieces], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -53,10 +53,8 @@ def merged_runs(runs: np.ndarray) -> np.ndarray:
     return np.stack([runs[begins, 0], reach[np.append(begins[1:], len(runs)) - 1]], 1) if len(runs) else runs
 
 
-def _run_blobs(ids: np.ndarray, copies: np.ndarray, doc: np.ndarray, start: np.ndarray, size: int, parts: int) -> tuple[list[int], list[bytes]]:
-    """Windows merged into runs, packed by the part that their text belongs to."""
-    place = (doc.astype(np.int64) << 32) | start
-    runs = merged_runs(np.stack([place, place + size], 1))
+def _run_blobs(ids: np.ndarray, copies: np.ndarray, runs: np.ndarray, parts: int) -> tuple[list[int], list[bytes]]:
+    """Runs packed by the part that their text belongs to."""
     doc = runs[:, 0] >> 32
     part = (copies[doc] ^ ids[doc]) % parts
     order = np.argsort(part, kind="stable")
@@ -66,11 +64,6 @@ def _run_blobs(ids: np.ndarray, copies: np.ndarray, doc: np.ndarray, start: np.n
     return [int(part[a]) for a in edges[:-1]], [packed(ids[doc[a:b]], copies[doc[a:b]], begin[a:b], length[a:b]) for a, b in zip(edges[:-1], edges[1:], strict=True)]
 
 
-def _places(ids: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
-    rank = np.unique(ids, return_inverse=True)[1].astype(np.uint64)
-    return (rank[doc] << np.uint64(32)) | start.astype(np.uint64)
-
-
 def repeated_runs(docs: DataFrame, size: int, scan: Callable[[pa.Array], Iterator[Pieces]], expand: Expand) -> DataFrame:
     """``id, copy, runs`` of each text of ``docs(id, copy, text)`` that has a repeated window of ``size`` units.
 
@@ -80,16 +73,31 @@ def repeated_runs(docs: DataFrame, size: int, scan: Callable[[pa.Array], Iterato
     shares = 4 * parts  # smaller pieces that are settled one after the other
 
     def settle(ids: np.ndarray, copies: np.ndarray, pieces: Pieces) -> tuple[tuple[list[int], list[bytes]], Pieces]:
-        """Runs known to stand earlier among these pieces, and the pieces that hold a first one."""
-        hashes, piece, start = expand(pieces)
-        doc = pieces.doc[piece]
-        later = seen_earlier(hashes, _places(ids, doc, start))
-        first = np.zeros(len(pieces.key), bool)
-        first[piece[~later]] = True
-        return _run_blobs(ids, copies, doc[later], start[later], size, parts) if later.any() else ([], []), pieces.take(np.flatnonzero(first))
+        """Runs known to stand earlier among these pieces, and the pieces that hold a first one.
+
+        Equal windows lie in pieces with the same key, so the keys are settled in turns, each with a share of the memory.
+        """
+        rank = np.unique(ids, return_inverse=True)[1].astype(np.int64)
+        first, runs = np.zeros(len(pieces.key), bool), []
+        turns = 1 + (len(pieces.key) + len(pieces.data)) // SETTLED_AT_ONCE
+        turn = (pieces.key >> np.uint64(32)) % np.uint64(turns)
+        for t in range(turns):
+            these = np.flatnonzero(turn == t)
+            hashes, piece, start = expand(pieces.take(these))
+            piece = these[piece]
+            doc = pieces.doc[piece].astype(np.int64)
+            later = seen_earlier(hashes, (rank[doc] << 32) | start)
+            first[piece[~later]] = True
+            place = (doc[later] << 32) | start[later]
+            runs.append(merged_runs(np.stack([place, place + size], 1)))
+        runs = merged_runs(np.concatenate(runs))
+        return _run_blobs(ids, copies, runs, parts) if len(runs) else ([], []), pieces.take(np.flatnonzero(first))
 
     def shipped(ids: np.ndarray, copies: np.ndarray, held: list[Pieces]) -> Iterator[pa.RecordBatch]:
-        (to, blobs), pieces = settle(ids, copies, Pieces.joined(held))
+        joined = Pieces.joined(held)
+        held.clear()
+        (to, blobs), pieces = settle(ids, copies, joined)
+        del joined
         names = ["part", "known", "held"]
         yield pa.RecordBatch.from_arrays([pa.array(to, pa.int32()), pa.array(to, pa.int32()), pa.array(blobs, pa.binary())], names=names)
         share = (pieces.key % np.uint64(shares)).astype(np.int32)

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 _RANDOM = np.random.default_rng(7)
 BYTE_CODES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
 _LOWER = np.arange(256)
@@ -59,6 +59,27 @@ def distinct(x: np.ndarray) -> np.ndarray:
     return x[np.concatenate(([True], x[1:] != x[:-1]))] if len(x) else x
 
 
+def gathered(values: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The runs of ``values`` that start at ``begins``, one after the other."""
+    ends = np.cumsum(sizes)
+    out = np.empty(ends[-1] if len(ends) else 0, values.dtype)
+    i = 0
+    while i < len(sizes):  # in steps, as the places take eight bytes each
+        done = ends[i] - sizes[i]
+        j = max(i + 1, int(np.searchsorted(ends, done + CHUNK_BYTES, "right")))
+        own = sizes[i:j]
+        out[done : ends[j - 1]] = values[np.repeat(begins[i:j] - (ends[i:j] - own), own) + np.arange(done, ends[j - 1])]
+        i = j
+    return out
+
+
+def row_runs(batches: Iterator[pa.RecordBatch], most: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in smaller ones, so that what is made of them is small too."""
+    for batch in batches:
+        for a in range(0, batch.num_rows, most):
+            yield batch.slice(a, most)
+
+
 def flat_texts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row, and where each text begins (and the last one ends). NULL is empty."""
     column = pc.fill_null(column, "")

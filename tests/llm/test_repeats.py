@@ -1,9 +1,12 @@
 """Repeated passages and byte strings against brute force over every window."""
 
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
 
+from caseflow.llm import repeats
 from caseflow.llm.repeated_bytes import remove_repeated_bytes
 from caseflow.llm.repeated_passages import remove_repeated_passages
 
@@ -60,6 +63,24 @@ def test_bytes_match_brute_force(spark, rows):
     assert sorted(str((*r[:4], bytes(r[4]))) for r in got) == sorted(map(str, want))
 
 
+def test_windows_settled_in_many_turns(spark, rows, monkeypatch):
+    monkeypatch.setattr(repeats, "SETTLED_AT_ONCE", 2000)
+    test_bytes_match_brute_force(spark, rows)
+    test_passages_match_brute_force(spark, rows, 22)
+
+
+def test_pieces_are_taken_with_little_more_memory_than_their_bytes():
+    n, length = 4000, 2000
+    data = np.arange(n * length, dtype=np.uint32).astype(np.uint8)
+    pieces = repeats.Pieces(np.arange(n, dtype=np.uint64), np.arange(n), np.zeros(n, int), np.full(n, length), data)
+    tracemalloc.start()
+    taken = pieces.take(np.arange(n)[::-1])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (taken.data.reshape(n, length) == data.reshape(n, length)[::-1]).all()
+    assert peak < 4 * len(data)
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string, n_words string")
     assert remove_repeated_passages(df).count() == 0
