@@ -7,7 +7,9 @@ the fitted model is a few hundred coefficients.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+import uuid
+
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -18,6 +20,7 @@ from caseflow.config import ReportConfig
 from caseflow.operators.keys import materialize
 from caseflow.plans.studies import with_study_attributes
 from caseflow.plans.turnaround import tat_sla_breach
+from caseflow.session import work_root
 
 CATEGORICAL = ("modality", "client", "hour", "weekday", "report_type", "in_report_type", "patient_type")
 
@@ -46,7 +49,11 @@ def is_holdout(study_id) -> F.Column:
 
 
 def tat_breach_risk(metrics: DataFrame, studies: DataFrame, cfg: ReportConfig) -> DataFrame:
-    """Fit on labelled studies whose id is not a multiple of 5, score every study."""
+    """Fit on labelled studies whose id is not a multiple of 5, score every study.
+
+    The model is stored and loaded again before it scores: a freshly fitted one carries its training summary, and with it
+    the session, which Spark cannot send to tasks once any query of the session has used an ``Observation``.
+    """
     feats = study_features(studies, cfg)
     labels = breach_labels(metrics, studies, cfg).withColumnRenamed("study_id", "_sid")
     train = materialize(feats.join(labels, feats["study_id"] == labels["_sid"], "inner").where(~is_holdout(F.col("study_id"))))
@@ -58,5 +65,7 @@ def tat_breach_risk(metrics: DataFrame, studies: DataFrame, cfg: ReportConfig) -
         VectorAssembler(inputCols=[*encoded, "procedures"], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
     ]).fit(train)
-    scored = model.transform(feats)
+    path = f"{work_root(studies.sparkSession)}/risk-model-{uuid.uuid4().hex}"
+    model.save(path)
+    scored = PipelineModel.load(path).transform(feats)
     return scored.select("study_id", vector_to_array("probability")[1].alias("breach_probability"))

@@ -5,6 +5,7 @@ import math
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from caseflow import queries as Q
@@ -28,6 +29,12 @@ def test_breach_risk_auc_on_held_out_studies(spark, root):
     assert 0.0 <= bounds[0] <= bounds[1] <= 1.0
 
 
+def test_breach_risk_after_an_observed_query(spark, data_dir):
+    spark.range(3).observe(Observation("seen"), F.count(F.lit(1)).alias("rows")).collect()
+    rows = Q.tat_breach_risk_model(spark, str(data_dir / "sf0.001")).collect()
+    assert rows and all(0.0 <= r.breach_probability <= 1.0 for r in rows)
+
+
 def test_quantiles_are_values_within_rank_tolerance(spark, root):
     got = {r.modality: r for r in Q.approx_tat_quantiles_by_modality(spark, root).collect()}
     t = Q._tables(spark, root)
